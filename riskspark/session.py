@@ -29,15 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Every job that writes intermediate or curated tables without an explicit output path writes
-    below this folder, because on a cluster it is the one location all executors can reach.
+    below this folder, because on a cluster it is a location all executors can reach. When no
+    checkpoint folder is configured the session's warehouse folder is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder or pass an explicit output path"
-        )
+        # The warehouse folder is the other location a cluster shares between all executors.
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path
 
 
