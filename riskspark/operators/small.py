@@ -1,0 +1,29 @@
+"""Size-checked broadcasting of small derived tables (fitted maps, edges, registries)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Return ``df`` materialised and broadcast-hinted when it has at most ``max_rows`` rows.
+
+    The table is collected once (at most ``max_rows + 1`` rows are fetched) and rebuilt as a local
+    relation, so later joins neither recompute it nor guess its size. Above the limit ``df`` is
+    returned unchanged and Spark plans an ordinary shuffle join.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
+def collect_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> list:
+    """Collect a fitted summary that is bounded by construction; fail loudly if it is not."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows in a fitted summary, got more")
+    return rows
