@@ -81,3 +81,47 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """JSON lines, one object per row."""
     df.write.mode(mode).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int = 64) -> None:
+    """Upsert ``updates`` (whole new rows per key) into the table at ``path``.
+
+    The table is partitioned by a hash bucket of the key. Only the buckets touched by the updates
+    are read (partition pruning), merged (old rows of updated keys replaced) and rewritten with
+    dynamic partition overwrite; the merged rows are checkpointed first so the write never reads
+    the files it replaces. Replaying the same updates leaves the same table.
+    """
+    from pyspark.sql import functions as F
+
+    spark = updates.sparkSession
+    bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(n_buckets)).cast("int")
+    upd = updates.withColumn("_bucket", bucket).persist()
+    try:
+        if _exists(spark, path):
+            touched = [r["_bucket"] for r in upd.select("_bucket").distinct().collect()]
+            if not touched:
+                return
+            old = spark.read.parquet(path).where(F.col("_bucket").isin(*touched))
+            new_keys = upd.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+            same = None
+            for k in keys:
+                c = old[k].eqNullSafe(new_keys[f"_k_{k}"])
+                same = c if same is None else same & c
+            merged = old.join(new_keys, same, "left_anti").unionByName(upd, allowMissingColumns=True)
+            merged = merged.checkpoint(eager=True)
+        else:
+            merged = upd
+        (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(path))
+    finally:
+        upd.unpersist()
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by ``merge_by_key`` without its bucket column."""
+    return spark.read.parquet(path).drop("_bucket")
