@@ -22,6 +22,25 @@ def _as_of():
     return F.lit(AS_OF).cast("date")
 
 
+STABILITY_FACTOR_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY last_updated DESC) rn
+                          FROM customer_profile) WHERE rn = 1),
+a AS (SELECT customer_id, annual_income, employment_status,
+             CAST(year(DATE '2025-06-30') - year(date_of_birth)
+                  - CASE WHEN month(date_of_birth) > 6 OR (month(date_of_birth) = 6 AND day(date_of_birth) > 30)
+                         THEN 1 ELSE 0 END AS INTEGER) AS age FROM c)
+SELECT customer_id, age,
+       CASE WHEN age IS NULL OR annual_income IS NULL THEN NULL ELSE round(least(1e0,
+         (CASE WHEN age < 25 THEN 0.1e0 WHEN age < 35 THEN 0.2e0 WHEN age < 45 THEN 0.3e0 WHEN age < 55 THEN 0.4e0 ELSE 0.5e0 END)
+       + (CASE WHEN annual_income < 30000 THEN 0.05e0 WHEN annual_income < 60000 THEN 0.15e0
+               WHEN annual_income < 100000 THEN 0.25e0 ELSE 0.35e0 END)
+       + (CASE WHEN employment_status IN ('Full-time', 'Retired') THEN 0.15e0
+               WHEN employment_status IN ('Part-time', 'Self-employed', 'Contract') THEN 0.1e0 ELSE 0e0 END)), 2) END
+       AS stability_factor
+FROM a
+"""
+
+
 def stability_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Financial stability factor per current customer."""
     c = frames.current_customers(Lending(spark, base_dir).customer_profile)
@@ -132,6 +151,16 @@ def approved_amount_rule(spark: SparkSession, base_dir: str) -> DataFrame:
         amount.alias("policy_amount"), F.col("approved_amount").cast("double").alias("approved_amount"))
 
 
+PAYMENT_LATENESS_BUCKET_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, loan_id, payment_date, scheduled_date, payment_status FROM payment_history),
+b AS (SELECT payment_id, loan_id, payment_status, CAST(payment_date - scheduled_date AS INTEGER) AS days_late FROM p),
+c AS (SELECT *, CASE WHEN days_late IS NULL THEN 'Missed' WHEN days_late <= 5 THEN 'On Time'
+                     WHEN days_late <= 30 THEN 'Late 30 Days' WHEN days_late <= 60 THEN 'Late 60 Days'
+                     ELSE 'Late 90+ Days' END AS bucket FROM b)
+SELECT payment_id, loan_id, days_late, bucket, bucket = payment_status AS agrees FROM c
+"""
+
+
 def payment_lateness_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days late and lateness bucket per payment, compared with the stored status."""
     p = latest.drop_repeats(Lending(spark, base_dir).payment_history, "payment_id")
@@ -149,6 +178,16 @@ def rule_based_pd(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.select("loan_id", pd.alias("rule_pd"))
 
 
+BUREAU_SCORE_BAND_SQL = """
+SELECT lower(trim(source)) AS source_norm,
+       CASE WHEN credit_score >= 750 THEN 'Very Low' WHEN credit_score >= 700 THEN 'Low'
+            WHEN credit_score >= 650 THEN 'Medium' WHEN credit_score >= 600 THEN 'High'
+            WHEN credit_score >= 550 THEN 'Very High' WHEN credit_score IS NOT NULL THEN 'Extreme' END AS band,
+       count(*) AS n_reports, avg(CAST(credit_score AS DOUBLE)) AS avg_credit_score
+FROM credit_bureau_data GROUP BY 1, 2
+"""
+
+
 def bureau_score_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reports and mean score per normalised source and six-way score band."""
     b = Lending(spark, base_dir).credit_bureau_data

@@ -209,6 +209,14 @@ def _scores_between(t: Lending, start: str, end: str) -> DataFrame:
 SCORE_RANGE = ("2024-07-01", "2025-06-30")
 
 
+SCORE_DISTRIBUTION_SQL = """
+SELECT risk_band, count(*) AS band_count, avg(CAST(score_value AS DOUBLE)) AS avg_score,
+       min(CAST(probability_of_default AS DOUBLE)) AS min_pd
+FROM (SELECT DISTINCT * FROM risk_score WHERE score_date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30')
+GROUP BY risk_band
+"""
+
+
 def score_distribution(spark: SparkSession, base_dir: str, start: str = SCORE_RANGE[0], end: str = SCORE_RANGE[1]) -> DataFrame:
     """Count, mean score and lowest PD per stored risk band over a date range."""
     s = _scores_between(Lending(spark, base_dir), start, end)
@@ -281,6 +289,20 @@ def segmentation(t: Lending) -> DataFrame:
     )
 
 
+SEGMENTATION_BY_TYPE_BAND_SQL = """
+WITH s AS (SELECT DISTINCT * FROM risk_score
+           WHERE score_date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30' AND loan_id IS NOT NULL),
+d AS (SELECT DISTINCT loan_id FROM loan_delinquency WHERE days_past_due >= 90),
+r AS (SELECT a.loan_type, s.risk_band, s.score_value, CASE WHEN d.loan_id IS NULL THEN 0 ELSE 1 END AS dflt
+      FROM s JOIN loan_account l ON l.loan_id = s.loan_id
+      JOIN loan_application a ON a.application_id = l.application_id
+      LEFT JOIN d ON d.loan_id = s.loan_id)
+SELECT loan_type, risk_band, count(*) AS customer_count, avg(CAST(score_value AS DOUBLE)) AS avg_score,
+       100e0 * sum(dflt) / count(*) AS default_rate
+FROM r GROUP BY 1, 2
+"""
+
+
 def segmentation_by_type_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores, mean score and default rate per loan type and stored risk band."""
     return segmentation(Lending(spark, base_dir))
