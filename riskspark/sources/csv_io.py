@@ -12,7 +12,9 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    # The parser already returns null for an empty unquoted field; a null marker that never occurs
+    # keeps a quoted empty string ("") as an empty string instead of turning it into null too.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
