@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,8 +94,9 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int
 
     The table is partitioned by a hash bucket of the key. Only the buckets touched by the updates
     are read (partition pruning), merged (old rows of updated keys replaced) and rewritten with
-    dynamic partition overwrite; the merged rows are checkpointed first so the write never reads
-    the files it replaces. Replaying the same updates leaves the same table.
+    dynamic partition overwrite; the merged rows are first written to a staging folder of this call
+    (removed afterwards) so the final write never reads the files it replaces. Replaying the same
+    updates leaves the same table.
     """
     from pyspark.sql import functions as F
 
@@ -113,11 +115,16 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int
                 c = old[k].eqNullSafe(new_keys[f"_k_{k}"])
                 same = c if same is None else same & c
             merged = old.join(new_keys, same, "left_anti").unionByName(upd, allowMissingColumns=True)
-            merged = merged.checkpoint(eager=True)
+            staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+            merged.write.parquet(staging)
+            merged = spark.read.parquet(staging)
         else:
-            merged = upd
+            merged, staging = upd, None
         (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(path))
+        if staging:
+            fs, jpath = _fs(spark, staging)
+            fs.delete(jpath, True)
     finally:
         upd.unpersist()
 
