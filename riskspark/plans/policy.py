@@ -49,6 +49,23 @@ def stability_factor(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_id", "age", rules.stability_factor("age", "annual_income", "employment_status").alias("stability_factor"))
 
 
+CUSTOMER_BAND_LABELS_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY last_updated DESC) rn
+                          FROM customer_profile) WHERE rn = 1),
+a AS (SELECT customer_id, annual_income,
+             CAST(year(DATE '2025-06-30') - year(date_of_birth)
+                  - CASE WHEN month(date_of_birth) > 6 OR (month(date_of_birth) = 6 AND day(date_of_birth) > 30)
+                         THEN 1 ELSE 0 END AS INTEGER) AS age FROM c)
+SELECT customer_id, age,
+       CASE WHEN annual_income < 25000 THEN 'Low' WHEN annual_income < 50000 THEN 'Below Average'
+            WHEN annual_income < 75000 THEN 'Average' WHEN annual_income < 100000 THEN 'Above Average'
+            WHEN annual_income < 150000 THEN 'High' WHEN annual_income IS NOT NULL THEN 'Very High' END AS income_category,
+       CASE WHEN age <= 0 THEN NULL WHEN age <= 25 THEN '<25' WHEN age <= 35 THEN '25-35' WHEN age <= 45 THEN '35-45'
+            WHEN age <= 55 THEN '45-55' WHEN age <= 65 THEN '55-65' WHEN age > 65 THEN '65+' END AS age_group
+FROM a
+"""
+
+
 def customer_band_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Income category and age group per current customer."""
     c = frames.current_customers(Lending(spark, base_dir).customer_profile)
@@ -67,6 +84,19 @@ def score_at_application_frame(t: Lending, apps: DataFrame | None = None) -> Dat
     ).drop("_score", "report_id", "report_date")
 
 
+SCORE_AT_APPLICATION_SQL = """
+WITH j AS (
+  SELECT a.application_id, b.report_id, b.credit_score,
+         row_number() OVER (PARTITION BY a.application_id ORDER BY b.report_date DESC NULLS LAST, b.report_id) rn
+  FROM loan_application a LEFT JOIN credit_bureau_data b
+    ON b.customer_id = a.customer_id AND b.report_date <= a.application_date)
+SELECT application_id,
+       CAST(CASE WHEN report_id IS NULL THEN 650 ELSE credit_score END AS INTEGER) AS credit_score_at_application,
+       report_id IS NOT NULL AS has_report
+FROM j WHERE rn = 1
+"""
+
+
 def score_at_application(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credit score each applicant had at application time."""
     t = Lending(spark, base_dir)
@@ -106,6 +136,20 @@ def dti_frame(t: Lending) -> DataFrame:
     return apps.withColumn("monthly_payment", pay).withColumn("dti", dti)
 
 
+APPLICATION_DTI_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY last_updated DESC) rn
+                          FROM customer_profile) WHERE rn = 1),
+a AS (SELECT a.application_id, CAST(a.requested_amount AS DOUBLE) AS p, CAST(a.interest_rate AS DOUBLE) / 1200 AS i,
+             CAST(a.term_months AS DOUBLE) AS n, CAST(c.annual_income AS DOUBLE) AS inc, a.interest_rate
+      FROM loan_application a JOIN c ON c.customer_id = a.customer_id),
+m AS (SELECT *, CASE WHEN i = 0 THEN p / n ELSE p * i * pow(1 + i, n) / (pow(1 + i, n) - 1) END AS pay FROM a),
+d AS (SELECT application_id, pay,
+             CASE WHEN inc IS NULL OR interest_rate IS NULL THEN NULL WHEN inc = 0 THEN 99e0 ELSE pay * 12 / inc END AS dti
+      FROM m)
+SELECT application_id, pay AS monthly_payment, dti, 100 * dti AS dti_pct FROM d
+"""
+
+
 def application_dti(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly annuity payment of each request over the applicant's income, also in percent."""
     d = dti_frame(Lending(spark, base_dir))

@@ -225,6 +225,16 @@ def score_distribution(spark: SparkSession, base_dir: str, start: str = SCORE_RA
         F.min(F.col("probability_of_default").cast("double")).alias("min_pd"))
 
 
+SCORING_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM risk_score),
+b AS (SELECT model_id, score_date, risk_band, count(*) AS band_count FROM s GROUP BY 1, 2, 3),
+d AS (SELECT model_id, score_date, count(*) AS n, avg(CAST(probability_of_default AS DOUBLE)) AS mean_pd,
+             avg(CAST(score_value AS DOUBLE)) AS mean_score FROM s GROUP BY 1, 2)
+SELECT b.model_id, b.score_date, b.risk_band, b.band_count, 100e0 * b.band_count / d.n AS band_pct, d.mean_pd, d.mean_score
+FROM b JOIN d ON d.model_id = b.model_id AND d.score_date = b.score_date
+"""
+
+
 def scoring_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band shares, mean PD and mean score per model and score date."""
     s = frames.unique_scores(Lending(spark, base_dir).risk_score)
@@ -258,6 +268,22 @@ def band_share_table(scores: DataFrame, groups=()) -> DataFrame:
                       share.cast("double").alias("share_pct"), "band_order")
 
 
+BAND_SHARE_SQL = """
+WITH s AS (SELECT DISTINCT score_id, CAST(probability_of_default AS DOUBLE) AS p FROM risk_score
+           WHERE score_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30' AND probability_of_default IS NOT NULL),
+b AS (SELECT CASE WHEN p >= 0 AND p <= 0.1 THEN 'Very Low' WHEN p > 0.1 AND p <= 0.2 THEN 'Low'
+                  WHEN p > 0.2 AND p <= 0.4 THEN 'Medium' WHEN p > 0.4 AND p <= 0.6 THEN 'High'
+                  WHEN p > 0.6 AND p <= 1 THEN 'Very High' END AS risk_band FROM s),
+names AS (SELECT * FROM (VALUES ('Very Low'), ('Low'), ('Medium'), ('High'), ('Very High')) v(risk_band)),
+c AS (SELECT n.risk_band, count(b.risk_band) AS band_count FROM names n LEFT JOIN b ON b.risk_band = n.risk_band
+      GROUP BY n.risk_band),
+t AS (SELECT *, sum(band_count) OVER () AS tot FROM c)
+SELECT replace(lower(risk_band), ' ', '_') AS band_key, risk_band, CAST(band_count AS BIGINT) AS band_count,
+       CASE WHEN tot > 0 THEN round(100e0 * band_count / tot, 1) ELSE 0e0 END AS share_pct
+FROM t
+"""
+
+
 def band_share(spark: SparkSession, base_dir: str, start: str = "2025-06-01", end: str = "2025-06-30") -> DataFrame:
     """Share of scores per risk band (recomputed from PD) for the report header."""
     s = _scores_between(Lending(spark, base_dir), start, end)
