@@ -334,6 +334,23 @@ def segmentation_by_type_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return segmentation(Lending(spark, base_dir))
 
 
+SEGMENT_ROLLUP_SQL = """
+WITH s AS (SELECT DISTINCT * FROM risk_score
+           WHERE score_date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30' AND loan_id IS NOT NULL),
+d AS (SELECT DISTINCT loan_id FROM loan_delinquency WHERE days_past_due >= 90),
+r AS (SELECT a.loan_type, s.risk_band, s.score_value, CASE WHEN d.loan_id IS NULL THEN 0 ELSE 1 END AS dflt
+      FROM s JOIN loan_account l ON l.loan_id = s.loan_id
+      JOIN loan_application a ON a.application_id = l.application_id
+      LEFT JOIN d ON d.loan_id = s.loan_id),
+g AS (SELECT loan_type, risk_band, count(*) AS customer_count, avg(CAST(score_value AS DOUBLE)) AS avg_score,
+             100e0 * sum(dflt) / count(*) AS default_rate FROM r GROUP BY 1, 2),
+w AS (SELECT loan_type, avg(CAST(score_value AS DOUBLE)) AS weighted_avg_score FROM r GROUP BY 1)
+SELECT g.loan_type, CAST(sum(g.customer_count) AS BIGINT) AS total_count, round(avg(g.avg_score), 1) AS avg_score,
+       round(avg(g.default_rate), 2) AS default_rate, max(w.weighted_avg_score) AS weighted_avg_score
+FROM g JOIN w ON w.loan_type = g.loan_type GROUP BY g.loan_type
+"""
+
+
 def segment_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per loan type: total count and unweighted means over its band rows, plus the weighted mean."""
     t = Lending(spark, base_dir)
@@ -345,6 +362,32 @@ def segment_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return seg.join(weighted, "loan_type", "left")
 
 
+SEGMENT_BAND_PIVOT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM risk_score
+           WHERE score_date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30' AND loan_id IS NOT NULL),
+d AS (SELECT DISTINCT loan_id FROM loan_delinquency WHERE days_past_due >= 90),
+r AS (SELECT a.loan_type, s.risk_band, s.score_value, CASE WHEN d.loan_id IS NULL THEN 0 ELSE 1 END AS dflt
+      FROM s JOIN loan_account l ON l.loan_id = s.loan_id
+      JOIN loan_application a ON a.application_id = l.application_id
+      LEFT JOIN d ON d.loan_id = s.loan_id),
+c AS (SELECT loan_type,
+             count(*) FILTER (WHERE risk_band = 'Very Low') AS n0,
+             count(*) FILTER (WHERE risk_band = 'Low') AS n1,
+             count(*) FILTER (WHERE risk_band = 'Medium') AS n2,
+             count(*) FILTER (WHERE risk_band = 'High') AS n3,
+             count(*) FILTER (WHERE risk_band = 'Very High') AS n4,
+             count(*) FILTER (WHERE risk_band IN ('Very Low', 'Low', 'Medium', 'High', 'Very High')) AS tot
+      FROM r GROUP BY loan_type)
+SELECT loan_type,
+       CASE WHEN tot > 0 THEN 100e0 * n0 / tot ELSE 0e0 END AS very_low_pct,
+       CASE WHEN tot > 0 THEN 100e0 * n1 / tot ELSE 0e0 END AS low_pct,
+       CASE WHEN tot > 0 THEN 100e0 * n2 / tot ELSE 0e0 END AS medium_pct,
+       CASE WHEN tot > 0 THEN 100e0 * n3 / tot ELSE 0e0 END AS high_pct,
+       CASE WHEN tot > 0 THEN 100e0 * n4 / tot ELSE 0e0 END AS very_high_pct
+FROM c
+"""
+
+
 def segment_band_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loan type by the five risk bands: row percentages of score counts, zeros filled."""
     rows = segment_rows(Lending(spark, base_dir))
