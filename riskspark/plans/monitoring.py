@@ -373,3 +373,36 @@ def drift_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     pop = _drift_population(Lending(spark, base_dir))
     long = drift.unpivot(pop, ["application_id", "is_ref"], CATEGORICAL_DRIFT_FEATURES, value_type="string")
     return drift.categorical_drift(long)
+
+
+def monitor_look_back(t: Lending, kind: str = "monthly", n: int = 6, as_of: str = frames.AS_OF) -> DataFrame:
+    """Monitoring metrics over daily, weekly or monthly look-back periods ending at ``as_of``.
+
+    Scores are assigned to periods with one range join against the period table (``n`` rows,
+    broadcast), so all periods are computed in one plan; the oldest period is the PSI reference.
+    Periods without scores are listed with ``n_scores`` 0.
+    """
+    per = F.broadcast(frames.periods(t.spark, kind, n, as_of))
+    models = _production_models(t)
+    scores = frames.unique_scores(t.risk_score.where(
+        F.col("probability_of_default").isNotNull() & F.col("loan_id").isNotNull()))
+    scores = scores.join(t.loan_account.select("loan_id").distinct(), "loan_id", "left_semi").join(
+        models.select("model_id"), "model_id", "left_semi")
+    scored = scores.join(per, F.col("score_date").between(F.col("period_start"), F.col("period_end")), "inner")
+    dq = t.loan_delinquency.where(F.col("days_past_due") >= 90).select("loan_id", "start_date")
+    hit = (scored.select("score_id", "loan_id", "period_start", "period_end")
+           .join(dq, "loan_id").where(F.col("start_date").between(F.col("period_start"), F.col("period_end")))
+           .select("score_id").distinct().withColumn("actual_default", F.lit(1)))
+    outcomes = scored.join(hit, "score_id", "left").withColumn("actual_default", F.coalesce("actual_default", F.lit(0)))
+    groups = ["model_id", "period_idx"]
+    disc = curves.auc_ks(_cum(outcomes, groups), groups).select(*groups, "auc", "ks", "gini")
+    stats = _period_stats(outcomes, groups)
+    oldest = n - 1
+    shares = psi.bin_shares(outcomes.withColumn("bin", psi.pd_bin("probability_of_default")), groups, "bin")
+    parts = psi.psi_parts(shares, ["model_id"], "period_idx", oldest)
+    psi_tot = psi.psi_total(parts, ["model_id"], "period_idx")
+    grid = models.select("model_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("period_idx")).join(
+        per, "period_idx")
+    out = (grid.join(stats, groups, "left").join(disc, groups, "left").join(psi_tot, groups, "left")
+           .withColumn("n_scores", F.coalesce("n_scores", F.lit(0)).cast("long")))
+    return alert_columns(out)

@@ -219,3 +219,34 @@ def test_age_group_boundaries_and_birthday_age(spark):
     d = spark.createDataFrame([(dt.date(1990, 6, 30),), (dt.date(1990, 7, 1),), (dt.date(2000, 2, 29),)], "dob date")
     ages = [r["a"] for r in d.select(bands.age_on("dob", F.lit("2025-06-30").cast("date")).alias("a")).collect()]
     assert ages == [35, 34, 25]
+
+
+def test_look_back_periods_are_contiguous(spark):
+    from riskspark.plans import frames
+
+    for kind in ("daily", "weekly", "monthly"):
+        rows = sorted(frames.periods(spark, kind, 5, "2025-06-18").collect(), key=lambda r: r["period_idx"])
+        assert rows[0]["period_end"] == dt.date(2025, 6, 18)
+        for newer, older in zip(rows, rows[1:]):
+            assert older["period_start"] < newer["period_start"]
+            assert older["period_end"] < newer["period_start"] or kind == "weekly"
+        if kind == "monthly":
+            assert rows[0]["period_start"] == dt.date(2025, 6, 1) and rows[1]["period_end"] == dt.date(2025, 5, 31)
+        if kind == "weekly":
+            assert all(r["period_start"].weekday() == 0 for r in rows)
+
+
+def test_monthly_look_back_matches_calendar_months(spark, small):
+    from riskspark.plans import monitoring
+    from riskspark.sources.tables import Lending
+
+    t = Lending(spark, small)
+    a = {(r["model_id"], r["period_start"]): (r["n_scores"], r["auc"], r["psi"])
+         for r in monitoring.monitor_look_back(t, "monthly", 6).collect()}
+    b = {(r["model_id"], r["period_start"]): (r["n_scores"], r["auc"], r["psi"])
+         for r in monitoring.monitor_periods(t).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0]
+        for x, y in zip(a[k][1:], b[k][1:]):
+            assert (x is None and y is None) or math.isclose(x, y, abs_tol=1e-12)
