@@ -8,7 +8,6 @@ a digest are compared by their whole bytes before any of them is dropped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +26,6 @@ def without_space(text: Column) -> Column:
     return text
 
 
-def located(docs: DataFrame) -> tuple[DataFrame, Column]:
-    """``docs`` and a column that says where each row lies: file and row number.
-
-    Rows that do not come straight from Parquet files are written first.
-    """
-    place = lambda df: F.struct(df.metadataColumn("_metadata")["file_path"].alias("file"), df.metadataColumn("_metadata")["row_index"].alias("row"))
-    try:
-        docs.select(place(docs))
-    except AnalysisException:
-        docs = work.saved(docs, "documents")
-    return docs, place(docs)
-
-
 def remember(folder: str, state_dir: str, spark: SparkSession) -> DataFrame:
     """Stream a folder of digests into the state at ``state_dir`` and return the whole state.
 
@@ -69,7 +55,7 @@ def decide(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", key_digi
     different texts meet under one key, they are told apart by their whole bytes.
     """
     spark = docs.sparkSession
-    docs, at = located(docs)
+    docs, at = work.numbered(docs)
     clean = without_space(F.col(text))
     digest = F.sha2(clean, 256)
     folder = run_dir(spark, "llm/digests")
@@ -95,7 +81,7 @@ def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     """The documents that stay, with all their columns."""
     columns = docs.columns
     docs, decisions = decide(docs, doc_id, text)
-    _, at = located(docs)
+    _, at = work.numbered(docs)
     dropped = decisions.where("not kept").select(F.col("at").alias("__at"))
     return docs.withColumn("__at", at).join(dropped, "__at", "left_anti").select(columns)
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+import xxhash
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.session import run_dir
 
@@ -21,3 +26,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """``docs`` and a 64-bit number that says where each row lies: its file's hash, and its place there.
+
+    The numbers are the same whenever and wherever the files are read. Rows that do not come straight
+    from Parquet files are written first.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        docs = saved(docs, "rows")
+    place, files, salt = docs.metadataColumn("_metadata"), docs.inputFiles(), 0
+    while len({xxhash.xxh64_intdigest(f"{salt}{f}".encode(), 42) % 2**30 for f in files}) < len(files):
+        salt += 1
+    file = F.pmod(F.xxhash64(F.concat(F.lit(str(salt)), place["file_path"])), F.lit(2**30))
+    return docs, F.shiftleft(file, 33) + place["row_index"]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
