@@ -158,7 +158,7 @@ class Index:
                 yield int(s[row[first[i]]]), int(e[row[first[i]]]), int(members[k]), float(cosine[i, k])
 
 
-def index(docs: DataFrame, items: list[str | None], text: str = "text", rank: int = 40, cosine: float = 0.4, overlap: float = 0.6) -> Index | None:
+def index(docs: DataFrame, items: list[str | None], text: str = "text", rank: int = 40, cosine: float = 0.3, overlap: float = 0.6) -> Index | None:
     """Search index for one block of benchmark items; None when they hold no words."""
     found = words(pa.array(items, pa.string()))
     if not len(found.hash):
