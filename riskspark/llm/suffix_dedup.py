@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskspark.llm import work
 from riskspark.llm.words import pieces
@@ -71,7 +72,7 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int, window: int) -> tup
 
 
 def find_anchors(length: int, window: int):
-    """Task function: texts (row, text) to their anchors (row, anchor, first, last, key)."""
+    """Task function: texts (row, text) to their anchors (key, row, at), at being packed as in ``places``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,12 +84,18 @@ def find_anchors(length: int, window: int):
                 offsets = offsets - offsets[0]
                 anchor, first, last, key = anchors(data, np.repeat(offsets[1:], np.diff(offsets)), length, window)
                 text = np.searchsorted(offsets, first, side="right") - 1
-                own = [pa.array((x - offsets[text]).astype(np.int32)) for x in (anchor, first, last)]
-                yield pa.RecordBatch.from_arrays([pa.array(rows[begin + text]), *own, pa.array(key)], names=["row", "anchor", "first", "last", "key"])
+                at = (first - offsets[text] << 24) + (anchor - first << 12) + (last - first)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(rows[begin + text]), pa.array(at)], names=["key", "row", "at"])
 
     return find
 
 
+def places(at: int) -> tuple[int, int, int]:
+    """Anchor, first and last string start of a packed anchor: 12 bits hold each distance from the first."""
+    first = at >> 24
+    return first + (at >> 12 & 0xFFF), first, first + (at & 0xFFF)
+
+
 def shared(a: bytes, b: bytes, known: int = 0) -> int:
     """Length of the common prefix, of which ``known`` bytes are known."""
     n = min(len(a), len(b))
@@ -110,16 +117,16 @@ def sorted_run(suffixes: list[tuple], run: int) -> pa.RecordBatch:
 
 
 def cut_runs(length: int, run_bytes: int = 32 << 20):
-    """Task function: (row, text, anchors) to sorted runs of about ``run_bytes``."""
+    """Task function: (row, doc_id, text, anchors) to sorted runs of about ``run_bytes``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, size, suffixes = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            for row, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for row, _, text, found in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
-                for a in found:
-                    right, left = data[a["anchor"] : a["last"] + length], data[a["first"] : a["anchor"]][::-1]
-                    suffixes.append((right, left, row, a["anchor"], a["first"], a["last"]))
+                for anchor, first, last in map(places, found):
+                    right, left = data[anchor : last + length], data[first:anchor][::-1]
+                    suffixes.append((right, left, row, anchor, first, last))
                     size += len(right) + len(left)
                 if size > run_bytes:
                     yield sorted_run(suffixes, run)
@@ -254,20 +261,22 @@ def without(text: Column, covered: Column) -> Column:
     return cut(text, covered)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, window: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, window: int = 256, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) per row: texts without what occurs twice anywhere.
 
     A byte is removed when a string of ``length`` bytes that covers it also starts at another place, in
     the same text or another. Texts are UTF-8 bytes, so ``kept`` is binary. n_spans counts the removed
     stretches. Nulls are empty texts; of repeated rows and equal texts nothing long stays, as each repeats
-    the other. Other columns are not read.
+    the other. Other columns are not read. ``window`` is at most length - 16 and 4000.
     """
     docs, row = work.numbered(docs)
     docs = docs.select(row.alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = work.saved(docs.select("row", "text").mapInArrow(find_anchors(length, window), "row long, anchor int, first int, last int, key long"), "anchors")
-    twice = found.groupBy("key").count().where("count > 1").select("key")
-    candidates = found.join(twice, "key").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("anchors"))
-    runs = docs.select("row", "text").join(candidates, "row").mapInArrow(cut_runs(length), SUFFIX)
+    found = docs.select("row", "text").mapInArrow(find_anchors(length, window), "key long, row long, at long")
+    same_key = Window.partitionBy("key").orderBy("row")
+    beside = found.select("row", "at", F.lag("row").over(same_key).alias("before"), F.lead("row").over(same_key).alias("after"))
+    candidates = beside.where("before is not null or after is not null").groupBy("row").agg(F.collect_list("at").alias("anchors"))
+    # Both joins with the texts read the same columns, so the texts are shuffled once.
+    runs = docs.join(candidates, "row").mapInArrow(cut_runs(length), SUFFIX)
     stretches = runs.repartition("prefix").sortWithinPartitions("prefix", "run", "place").mapInArrow(merge_runs(length, window), "row long, start int, end int")
     covered = stretches.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     return docs.join(covered, "row", "left").select("doc_id", without(F.col("text"), F.col("covered")).alias("own")).select("doc_id", "own.*")

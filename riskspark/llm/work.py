@@ -42,7 +42,7 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, Column]:
     while len({xxhash.xxh64_intdigest(f"{salt}{f}".encode(), 42) % 2**30 for f in files}) < len(files):
         salt += 1
     file = F.pmod(F.xxhash64(F.concat(F.lit(str(salt)), place["file_path"])), F.lit(2**30))
-    return docs, F.shiftleft(file, 33) + place["row_index"]
+    return docs, F.coalesce(F.shiftleft(file, 33) + place["row_index"], F.lit(0).cast("long"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
