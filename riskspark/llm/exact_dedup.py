@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from riskspark.llm import work
 from riskspark.session import run_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space set aside in advance: each partition has a small store of its own.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -33,15 +36,17 @@ def remember(folder: str, state_dir: str, spark: SparkSession) -> DataFrame:
     longest original text, then the smallest id, then the first place. A stopped stream goes on from
     ``state_dir``, files that it has read are not read again, and no key is ever forgotten.
     """
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE}
+    for k, v in STATE.items():
+        spark.conf.set(k, v)
     try:
         arriving = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
         groups = arriving.groupBy("key").agg(F.min(F.struct("less", "no_id", "doc_id", "at")).alias("best"), F.count("*").alias("copies"))
         groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_dir).trigger(availableNow=True).start().awaitTermination()
         state = spark.read.format("statestore").load(state_dir)
     finally:
-        spark.conf.set(PROVIDER, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     return state.select("key.key", F.col("value.min").alias("best"), F.col("value.count").alias("copies"))
 
 
