@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riskspark.llm import work
 from riskspark.llm.words import pieces
@@ -271,10 +270,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, window: int = 256, doc_id
     """
     docs, row = work.numbered(docs)
     docs = docs.select(row.alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = docs.select("row", "text").mapInArrow(find_anchors(length, window), "key long, row long, at long")
-    same_key = Window.partitionBy("key").orderBy("row")
-    beside = found.select("row", "at", F.lag("row").over(same_key).alias("before"), F.lead("row").over(same_key).alias("after"))
-    candidates = beside.where("before is not null or after is not null").groupBy("row").agg(F.collect_list("at").alias("anchors"))
+    found = work.saved(docs.select("row", "text").mapInArrow(find_anchors(length, window), "key long, row long, at long"), "anchors")
+    twice = found.groupBy("key").count().where("count > 1").select("key")
+    candidates = found.join(twice, "key").groupBy("row").agg(F.collect_list("at").alias("anchors"))
     # Both joins with the texts read the same columns, so the texts are shuffled once.
     runs = docs.join(candidates, "row").mapInArrow(cut_runs(length), SUFFIX)
     stretches = runs.repartition("prefix").sortWithinPartitions("prefix", "run", "place").mapInArrow(merge_runs(length, window), "row long, start int, end int")
