@@ -32,8 +32,12 @@ class Vocabulary:
 
     def ids(self, found: Words) -> np.ndarray:
         """Term number per word, -1 for words that the benchmark lacks."""
-        at = np.minimum(np.searchsorted(self.terms, found.hash), len(self.terms) - 1)
-        return np.where(self.terms[at] == found.hash, at, -1)
+        maybe = np.zeros(1 << 18, dtype=bool)
+        maybe[self.terms >> np.uint64(46)] = True
+        ids, some = np.full(len(found.hash), -1), np.flatnonzero(maybe[found.hash >> np.uint64(46)])
+        at = np.minimum(np.searchsorted(self.terms, found.hash[some]), len(self.terms) - 1)
+        ids[some] = np.where(self.terms[at] == found.hash[some], at, -1)
+        return ids
 
 
 def sketch(docs: DataFrame, text: str, vocabulary: Vocabulary, rank: int, seed: int = 11) -> tuple[int, np.ndarray, np.ndarray]:
@@ -51,7 +55,7 @@ def sketch(docs: DataFrame, text: str, vocabulary: Vocabulary, rank: int, seed:
         for batch in batches:
             for _, texts in pieces(batch.column(0)):
                 found = words(texts)
-                _, passage = np.unique(found.text * (1 << 32) + found.place // PASSAGE_WORDS, return_inverse=True)
+                passage = np.cumsum(found.place % PASSAGE_WORDS == 0) - 1
                 total += int(passage.max(initial=-1)) + 1
                 term = vocabulary.ids(found)
                 pair, times = np.unique(passage[term >= 0] * n + term[term >= 0], return_counts=True)
@@ -101,6 +105,26 @@ class Item:
         return (self.length - free.bit_count()) / self.length
 
 
+class Group:
+    """Items that are searched with windows of one width: places, latent vectors, and who tells which term."""
+
+    def __init__(self, members: list[int], items: list[Item], latent: np.ndarray, terms: np.ndarray):
+        self.members, self.latent = np.array(members), latent[members]
+        self.needed = np.array([len(items[k].telling) for k in members]) / 2
+        term = np.searchsorted(terms, np.array([t for k in members for t in items[k].telling], dtype=np.uint64))
+        column = np.repeat(np.arange(len(members)), [len(items[k].telling) for k in members])
+        self.columns = column[np.argsort(term, kind="stable")]
+        self.count = np.bincount(term, minlength=len(terms))
+        self.start = np.cumsum(self.count) - self.count
+
+    def told(self, row: np.ndarray, term: np.ndarray, rows: int) -> np.ndarray:
+        """For each row and member, how many words of the row are telling terms of the member."""
+        times = self.count[term]
+        entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(self.start[term], times)
+        cell = np.repeat(row, times) * len(self.members) + self.columns[entry]
+        return np.bincount(cell, minlength=rows * len(self.members)).reshape(rows, -1)
+
+
 @dataclass(frozen=True)
 class Index:
     """Benchmark items by window width, with all that a task needs to search its documents."""
@@ -110,8 +134,7 @@ class Index:
     unknown: float
     basis: np.ndarray
     items: list[Item]
-    latent: np.ndarray
-    widths: dict[int, np.ndarray]
+    groups: dict[int, Group]
     cosine: float
     overlap: float
 
@@ -125,41 +148,42 @@ class Index:
             term = self.vocabulary.ids(found)
             mass = np.where(term >= 0, self.weights[term], self.unknown) ** 2
             all_mass, own_mass = np.r_[0, np.cumsum(mass)], np.r_[0, np.cumsum(np.where(term >= 0, mass, 0))]
-            end_of_text = np.searchsorted(found.text, found.text, side="right")
-            for width, members in self.widths.items():
-                step = max(1, width // 4)
+            end_of_text = np.cumsum(np.bincount(found.text))[found.text]
+            for width, group in self.groups.items():
+                step, telling = max(1, width // 4), np.r_[0, np.cumsum((group.count[term] > 0) & (term >= 0))]
                 start = np.flatnonzero(found.place % step == 0)
                 end = np.minimum(start + width + step, end_of_text[start])
-                # No window can be closer to an item than its own share of benchmark terms allows.
-                near = own_mass[end] - own_mass[start] >= self.cosine**2 * (all_mass[end] - all_mass[start])
-                for s, e, k, cosine in self.candidates(term, start[near], end[near], members):
+                # A leak holds telling terms, and no window is closer to an item than its share of benchmark terms allows.
+                near = (telling[end] > telling[start]) & (own_mass[end] - own_mass[start] >= self.cosine**2 * (all_mass[end] - all_mass[start]))
+                for s, e, k, cosine in self.candidates(term, start[near], end[near], group):
                     item, said = self.items[k], found.hash[s:e].tolist()
-                    if (overlap := item.overlap(said)) >= self.overlap and 2 * len(item.telling.intersection(said)) >= len(item.telling):
+                    if 2 * len(item.telling.intersection(said)) >= len(item.telling) and (overlap := item.overlap(said)) >= self.overlap:
                         old = leaks[begin + found.text[s]].get(k)
                         if old is None or overlap > old["overlap"]:
                             leaks[begin + found.text[s]][k] = {"item": k, "cosine": cosine, "overlap": overlap, "first_word": int(found.place[s]), "n_words": int(e - s)}
         return [list(x.values()) for x in leaks]
 
-    def candidates(self, term: np.ndarray, start: np.ndarray, end: np.ndarray, members: np.ndarray, block: int = 4096) -> Iterator[tuple[int, int, int, float]]:
-        """Windows and items whose cosine in the latent space reaches the threshold."""
+    def candidates(self, term: np.ndarray, start: np.ndarray, end: np.ndarray, group: Group) -> Iterator[tuple[int, int, int, float]]:
+        """Windows and items that are near in the latent space and may share enough telling terms."""
+        block = max(64, (1 << 20) // len(group.members))
         for b in range(0, len(start), block):
-            s, e = start[b : b + block], end[b : b + block]
-            length = e - s
+            s, length = start[b : b + block], (end - start)[b : b + block]
             row = np.repeat(np.arange(len(s)), length)
             said = term[np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length) + s[row]]
             row, said = row[said >= 0], said[said >= 0]
-            first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.empty(0, int)
-            if not len(first):
-                continue
+            first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])  # every window has a telling term
             window = np.add.reduceat(self.basis[said], first)
             window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-12)
-            cosine = window @ self.latent[members].T
-            for i, k in zip(*np.nonzero(cosine >= self.cosine)):
-                yield int(s[row[first[i]]]), int(e[row[first[i]]]), int(members[k]), float(cosine[i, k])
+            cosine = window @ group.latent.T
+            for i, k in zip(*np.nonzero((cosine >= self.cosine) & (group.told(row, said, len(s)) >= group.needed))):
+                yield int(s[i]), int(s[i] + length[i]), int(group.members[k]), float(cosine[i, k])
+
 
+def index(docs: DataFrame, items: list[str | None], text: str = "text", rank: int = 32, cosine: float = 0.3, overlap: float = 0.6) -> Index | None:
+    """Search index for one block of benchmark items; None when they hold no words.
 
-def index(docs: DataFrame, items: list[str | None], text: str = "text", rank: int = 40, cosine: float = 0.3, overlap: float = 0.6) -> Index | None:
-    """Search index for one block of benchmark items; None when they hold no words."""
+    Candidates need ``cosine`` in the latent space, leaks the share ``overlap`` of an item's words in order.
+    """
     found = words(pa.array(items, pa.string()))
     if not len(found.hash):
         return None
@@ -180,7 +204,8 @@ def index(docs: DataFrame, items: list[str | None], text: str = "text", rank: in
             width = next(w for p in range(2, 64) for w in (1 << p, 3 << p - 1) if w >= len(own))
             widths.setdefault(width, []).append(k)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    return Index(vocabulary, weights, float(np.log(passages + 1)), basis, made, latent, {w: np.array(k) for w, k in widths.items()}, cosine, overlap)
+    groups = {w: Group(members, made, latent, vocabulary.terms) for w, members in widths.items()}
+    return Index(vocabulary, weights, float(np.log(passages + 1)), basis, made, groups, cosine, overlap)
 
 
 def leaks(text: Column, found: Index) -> Column:

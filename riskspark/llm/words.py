@@ -36,12 +36,13 @@ def words(texts: pa.Array) -> Words:
     start, inside = np.flatnonzero(starts), np.flatnonzero(part)
     if not len(start):
         return Words(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-    begin = np.searchsorted(inside, start)
+    begin = np.cumsum(part)[start] - 1
     depth = np.arange(len(inside)) - np.repeat(begin, np.diff(np.r_[begin, len(inside)]))
     hashes = np.add.reduceat((data[inside] + np.uint64(1)) * POWERS[depth % len(POWERS)], begin)
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    text = np.searchsorted(offsets, start, side="right") - 1
-    return Words(hashes, text, np.arange(len(text)) - np.searchsorted(text, text))
+    before = np.r_[0, np.cumsum(starts)][offsets]
+    text = np.repeat(np.arange(len(texts)), np.diff(before))
+    return Words(hashes, text, np.arange(len(text)) - before[text])
 
 
 def pieces(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
