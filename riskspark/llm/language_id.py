@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riskspark.llm import work
 
@@ -82,12 +81,13 @@ class Model:
 def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 2000) -> Model:
     """Fit the bit classifiers on at most about ``per_language`` documents of each language.
 
-    The sample takes the documents with the lowest hash of their id. Rows without a language are not
+    The sample takes the documents with the lowest hash of their id, up to the value below which the
+    hashes of so many are expected. Rows without a language are not
     used. Every document weighs by its number of n-grams, up to 2000 of them.
     """
     rows = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(doc_id).alias("draw"))
-    ranked = rows.select("lang", "draw").withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    cut = ranked.where(F.col("place") <= per_language).groupBy("lang").agg(F.max("draw").alias("cut"))
+    share = F.least(F.lit(per_language) / F.count("*"), F.lit(1.0))
+    cut = rows.groupBy("lang").agg((F.lit(-(2.0**63)) + share * 2.0**64).alias("cut"))
     sample = rows.join(F.broadcast(cut), "lang").where("draw <= cut").select("lang", "text").repartition(8)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
