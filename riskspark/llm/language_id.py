@@ -49,7 +49,7 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
     """
     if languages <= 5:
         splits = [[(s >> i) & 1 for i in range(languages)] for s in range(1, 1 << max(languages - 1, 0))]
-        return np.array(splits, dtype=int).reshape(-1, languages).T * 2 - 1
+        return np.array(splits, dtype=int).reshape(len(splits), languages).T * 2 - 1
     bits = 10 * int(np.ceil(np.log2(languages)))
     draws = np.random.default_rng(seed).choice([-1, 1], size=(200, languages, bits))
     draws = [d for d in draws if (abs(d.sum(axis=0)) < languages).all()]
@@ -104,7 +104,7 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     totals = np.array([np.sum(counted["counts"][counted["lang"] == name].to_list(), axis=0) for name in languages]).reshape(-1, SLOTS)
     shares = (totals + 0.1) / (totals + 0.1).sum(axis=1, keepdims=True)
     code = codewords(len(languages))
-    side = lambda sign: np.array([shares[code[:, b] == sign].mean(axis=0) for b in range(code.shape[1])]).reshape(-1, SLOTS).T
+    side = lambda sign: np.array([shares[code[:, b] == sign].mean(axis=0) for b in range(code.shape[1])]).reshape(code.shape[1], SLOTS).T
     return Model(languages, code, np.log(side(1)) - np.log(side(-1)))
 
 
