@@ -12,8 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.operators import drift
-from riskspark.operators.small import collect_small
+from riskspark.operators import drift, ranks
 
 DECILES = [k / 10 for k in range(11)]
 
@@ -26,10 +25,9 @@ def quantile_edges(df: DataFrame, features: Sequence[str], probs: Sequence[float
     long = drift.unpivot(df, [], features)
     p = F.array(*[F.lit(float(x)) for x in probs])
     if approx_accuracy:
-        q = F.percentile_approx("value", p, approx_accuracy)
+        out = long.groupBy("feature").agg(F.percentile_approx("value", p, approx_accuracy).alias("q"))
     else:
-        q = F.percentile("value", p)
-    out = long.groupBy("feature").agg(q.alias("q"))
+        out = ranks.quantiles(long, "feature", "value", probs)
     return out.select("feature", F.array_sort(F.array_distinct("q")).alias("edges")).withColumn(
         "n_bins", (F.size("edges") - 1).cast("int"))
 
@@ -47,7 +45,7 @@ def uniform_edges(df: DataFrame, features: Sequence[str], n_bins: int = 10) -> D
 
 def fitted_edges(edges_df: DataFrame) -> dict[str, list[float]]:
     """Edges as a driver-side mapping (at most a few numbers per feature), like a fitted model."""
-    return {r["feature"]: list(r["edges"]) for r in collect_small(edges_df, 10_000)}
+    return {r["feature"]: list(r["edges"]) for r in edges_df.collect()}
 
 
 def bin_index(value: Column, edges: Sequence[float]) -> Column:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from riskspark.operators import ranks
 from pyspark.sql import types as T
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
@@ -44,7 +46,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.02, exact_up_to: int = 30) -> DataFrame:
     """Distinct counts per column from HyperLogLog++ sketches (one aggregate, no shuffle of values).
 
-    Columns whose estimate is small are recounted exactly with a bounded ``collect_set`` so that
+    Columns whose estimate is small are recounted exactly so that
     counts up to ``exact_up_to`` are exact (the type cut of feature typing depends on them).
     """
     cap = 4 * exact_up_to
@@ -81,8 +83,9 @@ def medians(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None =
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
     ])).alias("_cv")).select("_cv.*").where(F.col("v").isNotNull())
-    m = F.percentile_approx("v", 0.5, approx_accuracy) if approx_accuracy else F.median("v")
-    return long.groupBy("column_name").agg(m.alias("median"))
+    if approx_accuracy:
+        return long.groupBy("column_name").agg(F.percentile_approx("v", 0.5, approx_accuracy).alias("median"))
+    return ranks.quantiles(long, "column_name", "v", [0.5]).select("column_name", F.col("q")[0].alias("median"))
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -104,4 +107,4 @@ def percentiles_long(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
     ])).alias("_cv")).select("_cv.*").where(F.col("v").isNotNull())
-    return long.groupBy("column_name").agg(F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
+    return ranks.quantiles(long, "column_name", "v", probs)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from riskspark import schemas
 from riskspark.operators import drift
-from riskspark.operators.small import broadcast_if_small, collect_small
 
 EPS = 1e-10
 
@@ -52,10 +51,10 @@ def iv_table(woe: DataFrame) -> DataFrame:
 
 def woe_transform(df: DataFrame, woe: DataFrame, features: Sequence[str], suffix: str = "_woe") -> DataFrame:
     """Add ``<feature>_woe``: the attribute's WoE; unseen or null attributes take the unweighted
-    mean WoE of the feature (0 when the feature has none). One size-checked broadcast join per
-    feature keeps the input rows where they are."""
-    maps = broadcast_if_small(woe.select("feature", "attribute", "woe"))
-    means = {r["feature"]: r["mean_woe"] for r in collect_small(maps.groupBy("feature").agg(F.avg("woe").alias("mean_woe")))}
+    mean WoE of the feature (0 when the feature has none). Spark chooses each
+    feature's join by the size of its map."""
+    maps = woe.select("feature", "attribute", "woe")
+    means = {r["feature"]: r["mean_woe"] for r in maps.groupBy("feature").agg(F.avg("woe").alias("mean_woe")).collect()}
     out = df
     for f in features:
         a, w = f"_a_{f}", f"_w_{f}"

@@ -17,7 +17,6 @@ from riskspark import schemas
 from riskspark.functions import bands
 from riskspark.functions.finance import safe_ratio
 from riskspark.operators import binning, latest, profile, split, woe
-from riskspark.operators.small import broadcast_if_small
 from riskspark.plans import frames
 from riskspark.session import run_dir
 from riskspark.sources.tables import Lending
@@ -58,26 +57,25 @@ def clean_fill_values(a: DataFrame) -> DataFrame:
 
 
 def cleaned_frame(t: Lending) -> tuple[DataFrame, dict]:
-    """Frame A without exact repeats and with nulls filled (medians / modes fitted on it)."""
+    """Frame A without exact repeats and with nulls filled (medians / modes fitted on it).
+
+    Filled numeric columns are doubles, since a median may lie between two whole numbers.
+    """
     a = latest.drop_repeats(frames.frame_a(t))
-    fills = {r["column_name"]: r for r in clean_fill_values(a).collect()}
-    filled = a
-    for c in CLEAN_NUMERIC:
-        if c in fills and fills[c]["fill_value"] is not None:
-            filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(fills[c]["fill_value"]).cast(a.schema[c].dataType)))
-    for c in CLEAN_TEXT:
-        if c in fills and fills[c]["fill_value"] is not None:
-            filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(fills[c]["fill_value"])))
-    return filled, fills
+    medians = {r["column_name"]: r["median"] for r in profile.medians(a, CLEAN_NUMERIC).collect()}
+    modes = {r["column_name"]: r["mode"] for r in profile.modes(a, CLEAN_TEXT).collect()}
+    filled = a.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")) for c in CLEAN_NUMERIC}
+                           | {c: F.coalesce(F.col(c), F.lit(modes.get(c)).cast("string")) for c in CLEAN_TEXT})
+    return filled, medians | modes
 
 
 def clean_impute(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fill value and number of filled nulls per cleaned column."""
+    """Fill value and number of filled nulls per cleaned column; a column without any value fills none."""
     a = latest.drop_repeats(frames.frame_a(Lending(spark, base_dir)))
     fills = clean_fill_values(a)
     nulls = profile.null_counts(a, CLEAN_NUMERIC + CLEAN_TEXT)
-    return fills.join(nulls, "column_name", "right").select(
-        "column_name", "fill_value", F.col("null_count").cast("long").alias("n_filled"))
+    filled = F.when(F.col("fill_value").isNotNull(), F.col("null_count")).otherwise(0)
+    return fills.join(nulls, "column_name", "right").select("column_name", "fill_value", filled.cast("long").alias("n_filled"))
 
 
 def winsorize_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,8 +223,8 @@ def score_by_points(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Lending(spark, base_dir)
     card = scorecard_table(t)
     base = card.where(F.col("characteristic") == "Base Points").select(F.col("points").alias("base"))
-    attrs = broadcast_if_small(card.where(F.col("characteristic") != "Base Points").select(
-        F.col("characteristic").alias("feature"), "attribute", "points"))
+    attrs = card.where(F.col("characteristic") != "Base Points").select(
+        F.col("characteristic").alias("feature"), "attribute", "points")
     apps = binned_frame(t)
     long = woe.attributes_long(apps, ["application_id"], WOE_FEATURES)
     matched = long.join(attrs, ["feature", "attribute"], "inner").groupBy("application_id").agg(

@@ -18,6 +18,7 @@ from riskspark.functions import bands
 from riskspark.operators import curves, drift, psi
 from riskspark.plans import frames
 from riskspark.session import run_dir
+from riskspark.sources import sinks
 from riskspark.sources.tables import Lending
 
 GROUP = ["model_id", "period_start"]
@@ -222,11 +223,14 @@ MONITOR_COLUMNS = ["model_id", "period_start", "period_end", "n_scores", "defaul
                    "psi", "avg_score", "median_score", "alert_status"]
 
 
-def monitor_model_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+def monitor_model_periods(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitoring table of the last six months for every production model; the current month's
     record is also written to the monitoring table and as a JSON file (see ``write_monitoring_records``)."""
-    t = Lending(spark, base_dir)
-    table = monitor_periods(t)
+    target = run_dir(spark, "monitoring", out_dir)
+    periods = os.path.join(target, "periods")
+    monitor_periods(Lending(spark, base_dir)).write.mode("overwrite").parquet(periods)
+    table = spark.read.parquet(periods)
+    write_monitoring_records(monitoring_records(table), target)
     return table.select(*MONITOR_COLUMNS)
 
 
@@ -253,14 +257,16 @@ def monitoring_records(periods_table: DataFrame, monitoring_date: str = frames.A
 
 def write_monitoring_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
     """Upsert records into ``<out_dir>/model_monitoring`` (one partition per model and date, replaced
-    on rerun) and write each record as its own JSON file below ``<out_dir>/reports``."""
+    on rerun) and write each record as ``<out_dir>/reports/monitoring_report_<model_id>_<yyyymmdd>.json``,
+    which ``parse_reports`` reads back."""
     table = os.path.join(out_dir, "model_monitoring")
     reports = os.path.join(out_dir, "reports")
     keyed = records.repartition("model_id", "monitoring_date")
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("monitoring_date", "model_id").parquet(table))
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("monitoring_date", "model_id").json(reports))
+    content = F.to_json(F.struct("*", F.struct(F.col("total_loans").alias("total_count"), "default_rate").alias("raw_metrics")))
+    for r in records.select("model_id", F.date_format("monitoring_date", "yyyyMMdd").alias("day"), content.alias("content")).toLocalIterator():
+        sinks.write_text(records.sparkSession, os.path.join(reports, f"monitoring_report_{r.model_id}_{r.day}.json"), r.content)
     return table, reports
 
 

@@ -84,6 +84,16 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, replacing it if it is there."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
@@ -104,10 +114,10 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int
     bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(n_buckets)).cast("int")
     upd = updates.withColumn("_bucket", bucket).persist()
     try:
+        if upd.isEmpty():
+            return
         if _exists(spark, path):
             touched = [r["_bucket"] for r in upd.select("_bucket").distinct().collect()]
-            if not touched:
-                return
             old = spark.read.parquet(path).where(F.col("_bucket").isin(*touched))
             new_keys = upd.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
             same = None
@@ -129,6 +139,8 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int
         upd.unpersist()
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by ``merge_by_key`` without its bucket column."""
-    return spark.read.parquet(path).drop("_bucket")
+def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table written by ``merge_by_key``; before its first row it is empty."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("_bucket")

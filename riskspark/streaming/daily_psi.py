@@ -2,8 +2,8 @@
 
 The stream keeps distinct scores per (model, score date, PD bin). After each micro-batch the new
 absolute counts are merged into the bin-count table, PSI is recomputed for the models touched
-(the table is tiny: models x days x 10 bins) and written to the PSI table; days whose PSI exceeds
-the critical threshold are written to an alert table.
+(the table is tiny: models x days x 10 bins) and written to the PSI table, with an alert on days
+whose PSI exceeds the critical threshold.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from riskspark.sources import sinks
 from riskspark.streaming.common import file_stream, use_disk_state_store
 
 KEYS = ["model_id", "score_date", "bin"]
+COUNTS = "model_id string, score_date date, bin int, n long"
+DAYS = "model_id string, score_date date, n_scores long, psi double, alert string"
 
 
 def bin_counts(scores: DataFrame) -> DataFrame:
@@ -58,22 +60,28 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
     use_disk_state_store(spark)
     counts_path = os.path.join(out_dir, "bin_counts")
     psi_path = os.path.join(out_dir, "daily_psi")
-    alert_path = os.path.join(out_dir, "alerts")
     counts = bin_counts(file_stream(spark, source_dir, schemas.RISK_SCORE))
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        sinks.merge_by_key(batch, counts_path, KEYS)
-        models = [r["model_id"] for r in batch.select("model_id").distinct().collect()]
-        table = sinks.read_merged(spark, counts_path).where(F.col("model_id").isin(*models))
-        result = daily_psi(table, ref_start, ref_end, first_day)
-        sinks.merge_by_key(result, psi_path, ["model_id", "score_date"])
-        alerts = result.where(F.col("psi") > schemas.PSI_CRITICAL).withColumn(
-            "alert", F.concat(F.lit("High PSI value: "), F.format_string("%.4f", F.col("psi"))))
-        sinks.merge_by_key(alerts, alert_path, ["model_id", "score_date"])
+        batch = batch.persist()
+        try:
+            sinks.merge_by_key(batch, counts_path, KEYS)
+            models = [r["model_id"] for r in batch.select("model_id").distinct().collect()]
+        finally:
+            batch.unpersist()
+        table = sinks.read_merged(spark, counts_path, COUNTS).where(F.col("model_id").isin(*models))
+        text = F.concat(F.lit("High PSI value: "), F.format_string("%.4f", F.col("psi")))
+        days = daily_psi(table, ref_start, ref_end, first_day).withColumn("alert", F.when(F.col("psi") > schemas.PSI_CRITICAL, text))
+        sinks.merge_by_key(days, psi_path, ["model_id", "score_date"])
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_merged(spark, os.path.join(out_dir, "daily_psi")).select("model_id", "score_date", "n_scores", "psi")
+    return sinks.read_merged(spark, os.path.join(out_dir, "daily_psi"), DAYS).select("model_id", "score_date", "n_scores", "psi")
+
+
+def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Days above the critical threshold by their latest counts; late rows can bring a day back under it."""
+    return sinks.read_merged(spark, os.path.join(out_dir, "daily_psi"), DAYS).where("alert is not null")

@@ -18,6 +18,10 @@ from riskspark.sources import sinks
 from riskspark.streaming.common import file_stream, use_disk_state_store
 
 
+TABLE = """loan_id string, n_payments long, total_paid decimal(25,2), n_missed long, last_payment_date date,
+    status_on_last string, worst_status string"""
+
+
 def _severity(status) -> F.Column:
     expr = None
     for i, s in enumerate(schemas.PAYMENT_STATUS_SEVERITY):
@@ -61,6 +65,6 @@ def start(spark: SparkSession, source_dir: str, state_table: str, checkpoint_dir
 
 
 def result(spark: SparkSession, state_table: str) -> DataFrame:
-    return sinks.read_merged(spark, state_table).select(
+    return sinks.read_merged(spark, state_table, TABLE).select(
         "loan_id", F.col("n_payments").cast("long"), "total_paid", F.col("n_missed").cast("long"),
         "worst_status", "last_payment_date", "status_on_last")

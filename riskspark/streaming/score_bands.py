@@ -18,6 +18,7 @@ from riskspark.sources import sinks
 from riskspark.streaming.common import file_stream, use_disk_state_store
 
 KEYS = ["model_id", "score_date", "band"]
+TABLE = "model_id string, score_date date, band string, n_scores long"
 
 
 def band_counts(scores: DataFrame) -> DataFrame:
@@ -43,4 +44,4 @@ def start(spark: SparkSession, source_dir: str, sink_table: str, checkpoint_dir:
 
 
 def result(spark: SparkSession, sink_table: str) -> DataFrame:
-    return sinks.read_merged(spark, sink_table).select(*KEYS, F.col("n_scores").cast("long"))
+    return sinks.read_merged(spark, sink_table, TABLE).select(*KEYS, F.col("n_scores").cast("long"))

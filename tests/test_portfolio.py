@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, duck
+from lending_tables import assert_same_rows, duck
 
 from riskspark.plans import portfolio
 
