@@ -9,6 +9,7 @@ rather than one query per period.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -412,3 +413,21 @@ def monitor_look_back(t: Lending, kind: str = "monthly", n: int = 6, as_of: str
     out = (grid.join(stats, groups, "left").join(disc, groups, "left").join(psi_tot, groups, "left")
            .withColumn("n_scores", F.coalesce("n_scores", F.lit(0)).cast("long")))
     return alert_columns(out)
+
+
+LOOK_BACKS = {"weekly": 6, "daily": 12}
+
+
+def monitor_weekly_periods(spark: SparkSession, base_dir: str, as_of: str = "2025-06-27", look_backs: dict[str, int] = LOOK_BACKS,
+                           out_dir: str | None = None) -> DataFrame:
+    """Monitoring metrics by week and by day up to ``as_of``, over the given number of periods of each kind.
+
+    The newest period of each model and kind is also stored below ``out_dir``; a rerun replaces it.
+    """
+    t, target = Lending(spark, base_dir), run_dir(spark, "monitoring", out_dir)
+    kinds = [monitor_look_back(t, kind, n, as_of).withColumn("period_type", F.lit(kind)) for kind, n in look_backs.items()]
+    periods = os.path.join(target, "look_back_periods")
+    reduce(DataFrame.unionByName, kinds).write.mode("overwrite").parquet(periods)
+    table = spark.read.parquet(periods)
+    sinks.upsert_partitions(table.where("period_idx = 0"), os.path.join(target, "look_back_records"), ["period_type", "model_id", "period_end"])
+    return table.select("model_id", "period_type", *MONITOR_COLUMNS[1:])
