@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.llm import work
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
@@ -13,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     smallest one, then its smaller neighbours. A star around the smallest node of each component
     remains. The number of rounds grows with the logarithm of the longest path.
     """
-    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high != low").distinct().checkpoint()
+    edges = work.settled(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high != low").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -21,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = both.join(least, "high").where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low")).distinct()
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
         moved = edges.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        edges = least.select("high", F.col("least").alias("low")).unionByName(moved).distinct().checkpoint()
+        edges = work.settled(least.select("high", F.col("least").alias("low")).unionByName(moved).distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if now == before:
             break

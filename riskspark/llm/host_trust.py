@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.llm import work
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: (host, path, verdict): a rule covers its host with all subdomains, below its path.
@@ -63,23 +65,21 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     pairs = links.groupBy("src", "dst").count()
     out = pairs.groupBy("src").agg(F.sum("count").alias("total"))
     into = pairs.groupBy("dst").agg(F.sum("count").alias("total"))
-    edges = (
+    edges = work.settled(
         pairs.join(out, "src").select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("next"), (F.col("count") / F.col("total")).alias("share"))
-        .unionByName(pairs.join(into, "dst").select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("next"), (F.col("count") / F.col("total")).alias("share")))
-        .checkpoint()
-    )
+        .unionByName(pairs.join(into, "dst").select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("next"), (F.col("count") / F.col("total")).alias("share"))))
     start = (
         seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("kind", "mass"))
         .where("mass > 0").groupBy("kind", "host").agg(F.sum("mass").cast("double").alias("score"))
     )
     totals = start.groupBy("kind").agg(F.sum("score").alias("total"))
-    start = start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("score") / F.col("total")).alias("score")).checkpoint()
+    start = work.settled(start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("score") / F.col("total")).alias("score")))
     scores, again = start, start.withColumn("score", F.col("score") * (1 - damping))
     for done in range(1, rounds + 1):
         passed = scores.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
         scores = passed.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if done % 4 == 0 or done == rounds:
-            scores = scores.checkpoint()
+            scores = work.settled(scores)
     totals = scores.groupBy("kind").agg(F.sum("score").alias("total"))
     share = scores.join(F.broadcast(totals), "kind").withColumn("score", F.col("score") / F.col("total"))
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)

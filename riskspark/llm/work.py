@@ -28,6 +28,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut off from the steps before it, for loops that build on it.
+
+    It is a reliable checkpoint, or a written table where the session has no checkpoint folder.
+    """
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else saved(df, "steps")
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, Column]:
     """``docs`` and a 64-bit number that says where each row lies: its file's hash, and its place there.
 
