@@ -101,24 +101,43 @@ def iv_strength(iv) -> Column:
     )
 
 
-# Description keys of model features, checked in this order as substrings of the feature name.
-FEATURE_DESCRIPTION_KEYS = [
-    "credit_score", "annual_income", "employment_length_years", "credit_utilization_ratio",
-    "debt_to_income_ratio", "loan_amount", "term_months", "interest_rate", "age_years",
-    "delinquent_accounts", "collections_last_12m", "hard_inquiries_last_12m",
-    "length_of_credit_history_months", "total_accounts", "open_accounts",
-]
+# Description keys of model features, checked in this order as substrings of the feature name, with the
+# sentence that reports show for them.
+FEATURE_DESCRIPTIONS = {
+    "credit_score": "Latest credit score reported by the bureau.",
+    "annual_income": "Yearly income the customer declared.",
+    "employment_length_years": "Years in the current employment.",
+    "credit_utilization_ratio": "Share of the available credit that is in use.",
+    "debt_to_income_ratio": "Monthly debt payments compared with monthly income.",
+    "loan_amount": "Amount of the loan.",
+    "term_months": "Months over which the loan is repaid.",
+    "interest_rate": "Yearly interest rate of the loan.",
+    "age_years": "Age of the customer in years.",
+    "delinquent_accounts": "Accounts on which the customer is behind with payments.",
+    "collections_last_12m": "Debts handed to collection within the last year.",
+    "hard_inquiries_last_12m": "Credit checks by lenders within the last year.",
+    "length_of_credit_history_months": "Months since the customer's first credit account.",
+    "total_accounts": "All credit accounts the customer has had.",
+    "open_accounts": "Credit accounts that are open now.",
+}
+OTHER_FEATURE = "Further input of the model."
 
 
 def feature_description_key(name) -> Column:
     """First description key contained (case-sensitive) in the feature name, else null."""
     n = _c(name)
     expr = None
-    for k in FEATURE_DESCRIPTION_KEYS:
+    for k in FEATURE_DESCRIPTIONS:
         expr = F.when(n.contains(k), F.lit(k)) if expr is None else expr.when(n.contains(k), F.lit(k))
     return expr
 
 
+def feature_sentence(name) -> Column:
+    """Sentence that explains a model feature to readers of a report."""
+    sentences = F.create_map(*[F.lit(x) for pair in FEATURE_DESCRIPTIONS.items() for x in pair])
+    return F.coalesce(F.try_element_at(sentences, feature_description_key(name)), F.lit(OTHER_FEATURE))
+
+
 def norm_text(x) -> Column:
     """Trimmed, lower-case text for tolerant comparisons of dirty categorical values."""
     return F.lower(F.trim(_c(x)))

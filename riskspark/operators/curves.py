@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.operators import ranks
+
 
 def collapse(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
     """``(groups..., score)`` with ``n_pos`` / ``n_neg`` counts; null scores or labels are dropped."""
@@ -40,6 +42,28 @@ def cumulate(collapsed: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def cumulate_by_range(collapsed: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The same as ``cumulate`` for scores with any number of distinct values.
+
+    Counts are added up per range of scores first, so a task runs through one range and not a whole group.
+    """
+    ranged = collapsed.withColumn("range", ranks.bucket_of(F.col("score")))
+    run = Window.partitionBy(*groups).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    sums = ranged.groupBy(*groups, "range").agg(F.sum("n_pos").alias("pos"), F.sum("n_neg").alias("neg"))
+    before = sums.select(
+        *groups, "range",
+        *[F.coalesce(F.sum(c).over(run), F.lit(0)).alias(f"{c}_before") for c in ("pos", "neg")],
+        *[F.sum(c).over(whole).alias(f"tot_{c}") for c in ("pos", "neg")])
+    inside = Window.partitionBy(*groups, "range").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.join(before, [*groups, "range"])
+        .withColumn("cum_pos", F.col("pos_before") + F.sum("n_pos").over(inside))
+        .withColumn("cum_neg", F.col("neg_before") + F.sum("n_neg").over(inside))
+        .drop("range", "pos_before", "neg_before")
+    )
+
+
 def ks_curve(cum: DataFrame) -> DataFrame:
     """Cumulative positive / negative shares and their gap at each distinct score.
 

@@ -43,49 +43,50 @@ def unpivot(df: DataFrame, ids: Sequence[str], features: Sequence[str], value_ty
     return long.where(F.col("value").isNotNull())
 
 
-def numeric_drift(long: DataFrame, is_ref: str = "is_ref") -> DataFrame:
-    """Per feature: ks_statistic, p_value, mean_diff_pct, std_diff_pct, cohens_d (signed, current
-    minus reference). ``long`` has ``feature``, ``value`` (double) and a 0/1 ``is_ref`` column."""
-    cum = curves.cumulate(curves.collapse(long, ["feature"], "value", is_ref), ["feature"])
-    ks = cum.groupBy("feature").agg(
-        F.max(F.abs(F.col("cum_pos") / F.col("tot_pos") - F.col("cum_neg") / F.col("tot_neg"))).alias("ks_statistic"),
+def numeric_drift(long: DataFrame, is_ref: str = "is_ref", keys: Sequence[str] = ("feature",)) -> DataFrame:
+    """Per feature: ks_statistic, p_value, mean_diff_pct, std_diff_pct, cohens_d, all as sizes
+    without direction. ``long`` has ``feature``, ``value`` (double) and a 0/1 ``is_ref`` column, and
+    may have further ``keys`` that tell populations apart."""
+    cum = curves.cumulate_by_range(curves.collapse(long, keys, "value", is_ref), keys)
+    ks = cum.groupBy(*keys).agg(
+        F.max(F.abs(F.try_divide("cum_pos", "tot_pos") - F.try_divide("cum_neg", "tot_neg"))).alias("ks_statistic"),
         F.first("tot_pos").alias("n_ref"), F.first("tot_neg").alias("n_cur"),
     )
     ref = F.col(is_ref) == 1
-    moments = long.groupBy("feature").agg(
+    moments = long.groupBy(*keys).agg(
         F.avg(F.when(ref, F.col("value"))).alias("ref_mean"),
         F.avg(F.when(~ref, F.col("value"))).alias("cur_mean"),
         F.stddev_samp(F.when(ref, F.col("value"))).alias("ref_std"),
         F.stddev_samp(F.when(~ref, F.col("value"))).alias("cur_std"),
     )
-    out = ks.join(moments, "feature").where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
+    out = ks.join(moments, list(keys)).where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
     n, m = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
-    pooled = F.sqrt(((n - 1) * F.pow("ref_std", 2) + (m - 1) * F.pow("cur_std", 2)) / (n + m - 2))
+    pooled = F.sqrt(((n - 1) * F.pow("ref_std", 2) + (m - 1) * F.pow("cur_std", 2)) / F.nullif(n + m - 2, F.lit(0.0)))
     return out.select(
-        "feature", "ks_statistic",
+        *keys, "ks_statistic",
         ks_pvalue(F.col("ks_statistic"), F.col("n_ref"), F.col("n_cur")).alias("p_value"),
-        (100 * (F.col("cur_mean") - F.col("ref_mean")) / (F.col("ref_mean") + 1e-10)).alias("mean_diff_pct"),
-        (100 * (F.col("cur_std") - F.col("ref_std")) / (F.col("ref_std") + 1e-10)).alias("std_diff_pct"),
-        F.when(pooled > 0, (F.col("cur_mean") - F.col("ref_mean")) / pooled).alias("cohens_d"),
+        (100 * F.abs((F.col("cur_mean") - F.col("ref_mean")) / (F.col("ref_mean") + 1e-10))).alias("mean_diff_pct"),
+        (100 * F.abs((F.col("cur_std") - F.col("ref_std")) / (F.col("ref_std") + 1e-10))).alias("std_diff_pct"),
+        F.when(pooled > 0, F.abs(F.col("cur_mean") - F.col("ref_mean")) / pooled).otherwise(0.0).alias("cohens_d"),
         "n_ref", "n_cur",
     )
 
 
-def categorical_drift(long: DataFrame, is_ref: str = "is_ref") -> DataFrame:
+def categorical_drift(long: DataFrame, is_ref: str = "is_ref", keys: Sequence[str] = ("feature",)) -> DataFrame:
     """Per (feature, category): ref_pct, cur_pct; per feature chi2 = sum over categories with
     ref_pct > 0 of n_cur * (cur_pct - ref_pct)^2 / ref_pct, and the number of categories."""
     ref = F.col(is_ref) == 1
-    counts = long.groupBy("feature", F.col("value").alias("category")).agg(
+    counts = long.groupBy(*keys, F.col("value").alias("category")).agg(
         F.sum(ref.cast("long")).alias("n_ref_cat"), F.sum((~ref).cast("long")).alias("n_cur_cat"))
-    totals = long.groupBy("feature").agg(
+    totals = long.groupBy(*keys).agg(
         F.sum(ref.cast("long")).alias("n_ref"), F.sum((~ref).cast("long")).alias("n_cur"))
-    shares = counts.join(totals, "feature").select(
-        "feature", "category", "n_cur",
+    shares = counts.join(totals, list(keys)).select(
+        *keys, "category", "n_cur",
         F.coalesce(F.try_divide(F.col("n_ref_cat").cast("double"), F.col("n_ref")), F.lit(0.0)).alias("ref_pct"),
         F.coalesce(F.try_divide(F.col("n_cur_cat").cast("double"), F.col("n_cur")), F.lit(0.0)).alias("cur_pct"),
     )
     term = F.when(F.col("ref_pct") > 0, F.col("n_cur") * F.pow(F.col("cur_pct") - F.col("ref_pct"), 2) / F.col("ref_pct"))
-    per_feature = shares.groupBy("feature").agg(
+    per_feature = shares.groupBy(*keys).agg(
         F.coalesce(F.sum(term), F.lit(0.0)).alias("chi2"), F.count(F.lit(1)).alias("n_categories"))
-    return shares.join(per_feature, "feature").select(
-        "feature", "category", "ref_pct", "cur_pct", "chi2", F.col("n_categories").cast("long"))
+    return shares.join(per_feature, list(keys)).select(
+        *keys, "category", "ref_pct", "cur_pct", "chi2", F.col("n_categories").cast("long"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskspark.functions import bands
 from riskspark.plans import frames
 from riskspark.sources.tables import Lending
 
@@ -64,3 +65,37 @@ def vintage_default_rates(spark: SparkSession, base_dir: str, as_of: str = frame
     so_far = F.coalesce(F.sum("n").over(Window.partitionBy("cohort").orderBy("months_on_book")), F.lit(0))
     return grid.join(defaulted, ["cohort", "months_on_book"], "left").select("cohort", "months_on_book", "n_loans", so_far.alias("n_defaulted")).withColumn(
         "default_rate", F.col("n_defaulted") / F.col("n_loans"))
+
+
+PD_BACKTEST_SQL = """
+WITH s AS (SELECT DISTINCT score_id, model_id, loan_id, score_date, probability_of_default AS pd FROM risk_score
+           WHERE probability_of_default BETWEEN 0 AND 1 AND score_date <= DATE '2025-01-01' AND loan_id IN (SELECT loan_id FROM loan_account)),
+o AS (SELECT *, EXISTS (SELECT 1 FROM loan_delinquency d WHERE d.loan_id = s.loan_id AND d.days_past_due >= 90
+                        AND d.start_date BETWEEN s.score_date + 1 AND s.score_date + 180) AS bad FROM s)
+SELECT model_id, CASE WHEN pd <= 0.1 THEN 'Very Low' WHEN pd <= 0.2 THEN 'Low' WHEN pd <= 0.4 THEN 'Medium' WHEN pd <= 0.6 THEN 'High' ELSE 'Very High' END AS risk_band,
+       count(*) AS n_scores, avg(pd::DOUBLE) AS mean_pd, count(*) FILTER (bad) AS n_defaults, avg(bad::INT) AS observed_rate, avg(bad::INT) - avg(pd::DOUBLE) AS gap
+FROM o GROUP BY ALL
+"""
+
+
+def pd_backtest(spark: SparkSession, base_dir: str, as_of: str = frames.AS_OF, horizon_days: int = 180) -> DataFrame:
+    """Predicted against observed default rates per model and risk band.
+
+    Only scores whose whole horizon lies before ``as_of`` count. For each loan and score date the first
+    default after it decides, so several delinquencies count once and no pairs of them are formed.
+    """
+    t = Lending(spark, base_dir)
+    pd = F.col("probability_of_default")
+    scores = frames.unique_scores(t.risk_score.where(
+        pd.between(0, 1) & (F.col("score_date") <= F.date_sub(F.lit(as_of).cast("date"), horizon_days))
+    ).select("score_id", "model_id", "loan_id", "score_date", "probability_of_default"))
+    scores = scores.join(t.loan_account.select("loan_id"), "loan_id", "left_semi")
+    starts = t.loan_delinquency.where("days_past_due >= 90").select("loan_id", F.col("start_date").alias("day")).distinct()
+    days = scores.select("loan_id", F.col("score_date").alias("day")).distinct().withColumn("scored", F.lit(True))
+    later = Window.partitionBy("loan_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    first = days.join(starts.withColumn("start", F.col("day")), ["loan_id", "day"], "full").withColumn(
+        "next_start", F.min("start").over(later)).where("scored").select("loan_id", F.col("day").alias("score_date"), "next_start")
+    bad = F.coalesce(F.col("next_start") <= F.date_add("score_date", horizon_days), F.lit(False))
+    return scores.join(first, ["loan_id", "score_date"]).groupBy("model_id", bands.pd_band(pd).alias("risk_band")).agg(
+        F.count(F.lit(1)).alias("n_scores"), F.avg(pd.cast("double")).alias("mean_pd"), F.sum(bad.cast("long")).alias("n_defaults"),
+    ).withColumn("observed_rate", F.col("n_defaults") / F.col("n_scores")).withColumn("gap", F.col("observed_rate") - F.col("mean_pd"))

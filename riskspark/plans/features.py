@@ -186,6 +186,22 @@ def woe_iv_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return woe_iv(Lending(spark, base_dir))
 
 
+def woe_chart_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """WoE of each attribute in the order in which a chart shows it.
+
+    Attributes of a feature are ordered as numbers when all of them are numbers, bins by their number,
+    and all others as text.
+    """
+    frame = binned_frame(Lending(spark, base_dir))
+    table = woe.woe_table(frame, [*WOE_FEATURES, "term_months", "dependents"], "rejection_flag")
+    text = F.when(F.col("feature").isin(*[f + "_binned" for f in BIN_FEATURES]), F.substring_index("attribute", "_", -1)).otherwise(F.col("attribute"))
+    number = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), text.try_cast("double"))
+    all_numbers = F.min(F.col("number").isNotNull()).over(Window.partitionBy("feature"))
+    ordered = table.withColumn("number", number).withColumn("number", F.when(all_numbers, F.col("number")))
+    place = F.row_number().over(Window.partitionBy("feature").orderBy("number", "attribute"))
+    return ordered.select("feature", "attribute", place.cast("int").alias("position"), "woe", "iv")
+
+
 def _ranked_iv(t: Lending) -> DataFrame:
     iv = woe.iv_table(woe_iv(t))
     w = Window.orderBy(F.col("iv").desc(), F.col("feature"))
@@ -249,17 +265,15 @@ def woe_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("application_id", *[f + "_woe" for f in WOE_TRANSFORM_FEATURES])
 
 
-def preprocess_default_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Preprocess job, default query: applications + customers -> dedup and fill -> engineer ->
+def preprocess(t: Lending, target: str) -> DataFrame:
+    """Preprocess job: applications + customers -> dedup and fill -> clip outliers -> engineer ->
     stratified split -> decile bins fitted on train -> WoE fitted on train -> encoded sets.
 
-    Writes train / test sets, their WoE-encoded versions and the scorecard below the output
-    folder; returns the scorecard.
+    Writes train / test sets, their WoE-encoded versions and the scorecard below ``target``; returns the scorecard.
     """
-    t = Lending(spark, base_dir)
-    target = run_dir(spark, "preprocess_default", out_dir)
+    spark = t.spark
     filled, _ = cleaned_frame(t)
-    filled = filled.withColumn("age", bands.year_age("date_of_birth", "application_date"))
+    filled = winsorize(filled, WINSOR_COLUMNS).withColumn("age", bands.year_age("date_of_birth", "application_date"))
     filled = filled.withColumn("rejection_flag", frames.rejection_flag())
     filled = filled.withColumns({
         "age_group": bands.age_group("age"),
@@ -282,6 +296,11 @@ def preprocess_default_features(spark: SparkSession, base_dir: str, out_dir: str
     return spark.read.parquet(os.path.join(target, "scorecard"))
 
 
+def preprocess_default_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scorecard of the preprocess job over all applications (see ``preprocess``)."""
+    return preprocess(Lending(spark, base_dir), run_dir(spark, "preprocess_default", out_dir))
+
+
 def preprocess_full_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Preprocess job, full query: approved applications with their customer, every bureau report
     dated on or before the application and every payment of the application (one row per

@@ -22,6 +22,12 @@ MONITOR_FIRST_MONTH = "2025-01-01"
 MONITOR_MONTHS = 6
 
 
+def month_of(day: str, shift: int = 0) -> str:
+    """First day of the month of ``day``, moved by ``shift`` months."""
+    year, month = divmod(int(day[:4]) * 12 + int(day[5:7]) - 1 + shift, 12)
+    return f"{year:04d}-{month + 1:02d}-01"
+
+
 def current_customers(customer_profile: DataFrame) -> DataFrame:
     """Latest version (greatest ``last_updated``) of each customer; exact repeats count once."""
     return latest.latest_per_key(customer_profile, ["customer_id"], [("last_updated", True)])

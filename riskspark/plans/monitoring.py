@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskspark import schemas
 from riskspark.functions import bands
 from riskspark.operators import curves, drift, psi
-from riskspark.plans import frames
+from riskspark.plans import frames, portfolio
 from riskspark.session import run_dir
 from riskspark.sources import sinks
 from riskspark.sources.tables import Lending
@@ -132,12 +132,12 @@ def performance_metrics_full(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _month_scores(t: Lending) -> DataFrame:
-    """One row per score_id with PD, months 2025-01..2025-06, tagged with its month."""
+def _month_scores(t: Lending, first_month: str, months: int) -> DataFrame:
+    """One row per score_id with PD in the given calendar months, tagged with its month."""
     return (
         frames.unique_scores(t.risk_score.where(
-            F.col("probability_of_default").isNotNull()
-            & F.col("score_date").between(F.lit("2025-01-01").cast("date"), F.lit(frames.AS_OF).cast("date"))))
+            F.col("probability_of_default").isNotNull() & (F.col("score_date") >= F.lit(first_month).cast("date"))
+            & (F.col("score_date") < F.lit(frames.month_of(first_month, months)).cast("date"))))
         .withColumn("period_start", F.trunc("score_date", "MM"))
     )
 
@@ -170,14 +170,18 @@ FROM sh cur JOIN sh ref ON ref.model_id = cur.model_id AND ref.bin = cur.bin AND
 """
 
 
-def psi_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per model, month and PD bin: reference (2025-01) and current shares and PSI contribution."""
-    parts = _psi_parts(_month_scores(Lending(spark, base_dir)), "2025-01-01")
-    return parts.select(
+def psi_table(t: Lending, first_month: str = frames.MONITOR_FIRST_MONTH, months: int = frames.MONITOR_MONTHS) -> DataFrame:
+    """Per model, month and PD bin: shares in the first month and in this one, and the PSI contribution."""
+    return _psi_parts(_month_scores(t, first_month, months), first_month).select(
         *GROUP, F.col("bin").cast("int"), (F.col("bin") / 10.0).alias("bin_low"),
         ((F.col("bin") + 1) / 10.0).alias("bin_high"), "ref_share", "cur_share", "psi_part")
 
 
+def psi_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PSI per model, month and PD bin against the oldest month of the look-back."""
+    return psi_table(Lending(spark, base_dir))
+
+
 def alert_columns(df: DataFrame, psi_col: str = "psi", auc_col: str = "auc") -> DataFrame:
     """Alert status and message from PSI and AUC; null metrics fire nothing."""
     p, a = F.col(psi_col), F.col(auc_col)
@@ -224,15 +228,19 @@ MONITOR_COLUMNS = ["model_id", "period_start", "period_end", "n_scores", "defaul
                    "psi", "avg_score", "median_score", "alert_status"]
 
 
+def store_monitoring(t: Lending, out_dir: str, as_of: str = frames.AS_OF, months: int = frames.MONITOR_MONTHS) -> DataFrame:
+    """Monitoring table of the months up to ``as_of``, stored with the records of the current month."""
+    periods = os.path.join(out_dir, "periods")
+    monitor_periods(t, frames.month_of(as_of, 1 - months), months).write.mode("overwrite").parquet(periods)
+    table = t.spark.read.parquet(periods)
+    write_monitoring_records(monitoring_records(table, as_of), out_dir)
+    return table
+
+
 def monitor_model_periods(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitoring table of the last six months for every production model; the current month's
     record is also written to the monitoring table and as a JSON file (see ``write_monitoring_records``)."""
-    target = run_dir(spark, "monitoring", out_dir)
-    periods = os.path.join(target, "periods")
-    monitor_periods(Lending(spark, base_dir)).write.mode("overwrite").parquet(periods)
-    table = spark.read.parquet(periods)
-    write_monitoring_records(monitoring_records(table), target)
-    return table.select(*MONITOR_COLUMNS)
+    return store_monitoring(Lending(spark, base_dir), run_dir(spark, "monitoring", out_dir)).select(*MONITOR_COLUMNS)
 
 
 def monitoring_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,9 +293,8 @@ def monitoring_record_write(spark: SparkSession, base_dir: str, out_dir: str | N
     return stored.select(*cols)
 
 
-def executive_summary_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-line summary per production model from its latest month (2025-06)."""
-    table = monitor_periods(Lending(spark, base_dir)).where(F.col("period_start") == F.lit("2025-06-01").cast("date"))
+def with_summary(periods_table: DataFrame) -> DataFrame:
+    """Add ``stability`` (wording of the PSI) and a one-line ``summary``."""
     stability = (
         F.when(F.col("psi").isNull(), "unknown").when(F.col("psi") < 0.1, "stable")
         .when(F.col("psi") < 0.25, "moderately shifted").otherwise("significantly shifted")
@@ -296,9 +303,15 @@ def executive_summary_text(spark: SparkSession, base_dir: str) -> DataFrame:
     auc = F.when(F.col("auc").isNotNull(), F.format_string("%.3f", F.col("auc"))).otherwise("n/a")
     summary = F.concat(
         F.col("model_name"), F.lit(": "), F.col("n_scores").cast("string"), F.lit(" scores, average score "), avg,
-        F.lit(", AUC "), auc, F.lit(", population "), stability, F.lit("."),
+        F.lit(", AUC "), auc, F.lit(", population "), F.col("stability"), F.lit("."),
     )
-    return table.select("model_id", "model_name", stability.alias("stability"), summary.alias("summary"))
+    return periods_table.withColumn("stability", stability).withColumn("summary", summary)
+
+
+def executive_summary_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-line summary per production model from its latest month."""
+    table = monitor_periods(Lending(spark, base_dir)).where(F.col("period_start") == F.lit(frames.month_of(frames.AS_OF)).cast("date"))
+    return with_summary(table).select("model_id", "model_name", "stability", "summary")
 
 
 SCORE_HISTOGRAM_BINS = 22
@@ -382,6 +395,51 @@ def drift_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift.categorical_drift(long)
 
 
+#: Inputs of the models whose drift raises alerts.
+SCORED_NUMERIC = ["age", "employment_length_years", "annual_income", "loan_amount", "term_months", "interest_rate",
+                  "credit_score", "delinquent_accounts", "credit_utilization"]
+SCORED_TEXT = ["gender", "employment_status", "loan_type"]
+
+
+def scored_feature_drift(t: Lending, reference: str, current: str) -> DataFrame:
+    """``(model_id, critical_features, warning_features)``: model inputs that drifted between two months.
+
+    Critical: p < 0.01 with Cohen's d above 0.5, or a chi-square score above 20. Warning: p < 0.01 with d above 0.2.
+    """
+    month = F.col("period_start")
+    ref, cur = (F.lit(m).cast("date") for m in (reference, current))
+    scored = frames.score_outcomes(t).where(month.isin(ref, cur)).join(_production_models(t), "model_id", "left_semi").select(
+        "model_id", "loan_id", (month == ref).cast("int").alias("is_ref"))
+    view = portfolio.scoring_features(t).select("loan_id", *SCORED_NUMERIC, *SCORED_TEXT)
+    seen, keys = scored.join(view, "loan_id"), ["model_id", "feature"]
+    numbers = drift.numeric_drift(drift.unpivot(seen, ["model_id", "is_ref"], SCORED_NUMERIC), keys=keys)
+    texts = drift.categorical_drift(drift.unpivot(seen, ["model_id", "is_ref"], SCORED_TEXT, value_type="string"), keys=keys)
+    certain, size = F.col("p_value") < 0.01, F.col("cohens_d")
+    levels = numbers.select(*keys, F.when(certain & (size > 0.5), "critical").when(certain & (size > 0.2), "warning").alias("level")).unionByName(
+        texts.select(*keys, F.when(F.col("chi2") > 20, "critical").alias("level")).distinct())
+    named = lambda level: F.array_sort(F.collect_list(F.when(F.col("level") == level, F.col("feature"))))
+    return levels.groupBy("model_id").agg(named("critical").alias("critical_features"), named("warning").alias("warning_features"))
+
+
+def monitoring_drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert per production model for the latest month from PSI, AUC and the drift of model inputs."""
+    t = Lending(spark, base_dir)
+    latest_month = frames.month_of(frames.AS_OF)
+    alerts = monitor_periods(t).where(F.col("period_start") == F.lit(latest_month).cast("date")).select("model_id", "alert_status", "alert_message")
+    none = F.array().cast("array<string>")
+    both = alerts.join(scored_feature_drift(t, frames.MONITOR_FIRST_MONTH, latest_month), "model_id", "left").withColumns(
+        {c: F.coalesce(c, none) for c in ("critical_features", "warning_features")})
+    critical = F.size("critical_features") > 0
+    warning = ~critical & (F.size("warning_features") > 0) & (F.col("alert_status") != "Critical")
+    names = lambda c: F.array_join(c, ", ")
+    message = (F.when(critical, F.concat(F.lit("Critical drift in features: "), names("critical_features")))
+               .when(warning, F.concat(F.lit("Significant drift in features: "), names("warning_features"))))
+    return both.select(
+        "model_id", F.when(critical, "Critical").when(warning, "Warning").otherwise(F.col("alert_status")).alias("alert_status"),
+        F.concat_ws("; ", F.when(F.col("alert_message") != "", F.col("alert_message")), message).alias("alert_message"),
+        "critical_features", "warning_features")
+
+
 def monitor_look_back(t: Lending, kind: str = "monthly", n: int = 6, as_of: str = frames.AS_OF) -> DataFrame:
     """Monitoring metrics over daily, weekly or monthly look-back periods ending at ``as_of``.
 

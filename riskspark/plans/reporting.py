@@ -4,7 +4,9 @@ scorecard report record."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from riskspark import schemas
 from riskspark.functions import bands
 from riskspark.operators import latest
-from riskspark.plans import frames
+from riskspark.plans import frames, monitoring
 from riskspark.session import run_dir
 from riskspark.sources.monitoring_json import json_object, parse_reports
 from riskspark.sources.tables import Lending
@@ -157,15 +159,20 @@ def json_metrics_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("decoded.threshold").alias("threshold"), same.alias("roundtrip_ok"))
 
 
-def top_features(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+def ranked_features(t: Lending, k: int = 15) -> DataFrame:
     """Per model the ``k`` features with the greatest stored importance (ties by name)."""
-    r = registry(Lending(spark, base_dir)).where(F.col("feature_importance").isNotNull())
+    r = registry(t).where(F.col("feature_importance").isNotNull())
     e = r.select("model_id", F.explode("feature_importance").alias("feature", "importance"))
     w = Window.partitionBy("model_id").orderBy(F.col("importance").desc(), F.col("feature"))
     return e.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "model_id", "rank", "feature", "importance")
 
 
+def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifteen most important features of every registered model."""
+    return ranked_features(Lending(spark, base_dir))
+
+
 def feature_description(spark: SparkSession, base_dir: str) -> DataFrame:
     """Description key of every registered feature name (first key contained in the name)."""
     r = registry(Lending(spark, base_dir)).where(F.col("features").isNotNull())
@@ -443,44 +450,90 @@ def report_registry_append(spark: SparkSession, base_dir: str, out_dir: str | No
     return spark.read.parquet(table).select(*REPORT_COLUMNS)
 
 
-def scorecard_report_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One nested report record per production model: header figures of the latest month, band
-    shares, metric table with previous values, top features, loan-type segments and the PSI
-    verdict. The report is registered in the report registry."""
-    from riskspark.plans import monitoring
+def scorecard_report(t: Lending, target: str, as_of: str = frames.AS_OF, months: int = frames.MONITOR_MONTHS) -> DataFrame:
+    """Build, store and register one nested report record per production model.
 
-    t = Lending(spark, base_dir)
-    models = t.risk_model.where(bands.is_status("status", "Production")).select("model_id", "model_name").distinct()
-    mon = monitoring.monitor_periods(t).where(F.col("period_start") == F.lit("2025-06-01").cast("date"))
+    Sections: title, summary, header figures of the latest month, band shares, metric table with
+    previous values, stability table, described top features, loan-type segments and the PSI verdict.
+    """
+    first, month = frames.month_of(as_of, 1 - months), frames.month_of(as_of)
+    this_month = F.col("period_start") == F.lit(month).cast("date")
+    models = t.risk_model.where(bands.is_status("status", "Production")).select(
+        "model_id", "model_name", F.concat(F.lit("Scorecard report: "), "model_name", F.lit(" v"), "model_version").alias("report_title")
+    ).dropDuplicates(["model_id"])
+    mon = monitoring.with_summary(monitoring.monitor_periods(t, first, months).where(this_month))
     header = mon.select(
-        "model_id", F.struct(
+        "model_id", F.col("summary").alias("executive_summary"), F.struct(
             F.col("n_scores").alias("total_scores"), F.round("avg_score", 1).alias("average_score"),
             F.round(100 * F.col("default_rate"), 1).alias("default_rate_pct"), F.round("auc", 4).alias("auc_roc"),
             F.round("psi", 4).alias("psi"), "alert_status").alias("header"),
-        F.when(F.col("psi").isNull(), "unknown").when(F.col("psi") < 0.1, "stable")
-        .when(F.col("psi") < 0.25, "moderate shift").otherwise("significant shift").alias("psi_verdict"),
+        F.col("stability").alias("psi_verdict"),
     )
-    june = _scores_between(t, "2025-06-01", frames.AS_OF)
-    shares = band_share_table(june, ["model_id"]).groupBy("model_id").agg(
-        F.array_sort(F.collect_list(F.struct("band_order", "band_key", "risk_band", "band_count", "share_pct"))).alias("band_shares"))
-    table = metric_table(trend(t)).groupBy(F.col("model_id_in_path").alias("model_id")).agg(
-        F.array_sort(F.collect_list(F.struct("metric", "value_text", "change_text"))).alias("metric_table"))
-    r = registry(t).where(F.col("feature_importance").isNotNull())
-    e = r.select("model_id", F.explode("feature_importance").alias("feature", "importance"))
-    w = Window.partitionBy("model_id").orderBy(F.col("importance").desc(), F.col("feature"))
-    tops = e.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 15).groupBy("model_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "feature", "importance"))).alias("top_features"))
-    segs = segment_rows(t).groupBy("model_id", "loan_type").agg(
+    listed = lambda rows, name, *fields: rows.groupBy("model_id").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
+    shares = listed(band_share_table(_scores_between(t, month, as_of), ["model_id"]), "band_shares",
+                    "band_order", "band_key", "risk_band", "band_count", "share_pct")
+    table = listed(metric_table(trend(t)).withColumnRenamed("model_id_in_path", "model_id"), "metric_table", "metric", "value_text", "change_text")
+    bins = monitoring.psi_table(t, first, months).where(this_month).select(
+        "model_id", F.format_string("%.1f-%.1f", "bin_low", "bin_high").alias("range"), (100 * F.col("ref_share")).alias("reference"),
+        (100 * F.col("cur_share")).alias("current"), F.col("psi_part").alias("psi"))
+    tops = listed(ranked_features(t), "_ranked", "rank", F.col("feature").alias("name"), "importance", bands.feature_sentence("feature").alias("description"))
+    features = tops.select("model_id", F.transform("_ranked", lambda f: F.struct(f["name"].alias("name"), f["importance"].alias("importance"), f["description"].alias("description"))).alias("features"))
+    by_type = segment_rows(t).groupBy("model_id", "loan_type").agg(
         F.count(F.lit(1)).alias("total_count"), F.round(F.avg(F.col("score_value").cast("double")), 1).alias("avg_score"),
-        F.round(100 * F.avg(F.col("defaulted").cast("double")), 2).alias("default_rate"),
-    ).groupBy("model_id").agg(F.array_sort(F.collect_list(F.struct("loan_type", "total_count", "avg_score", "default_rate"))).alias("segments"))
-    report = (
-        models.join(header, "model_id", "left").join(shares, "model_id", "left").join(table, "model_id", "left")
-        .join(tops, "model_id", "left").join(segs, "model_id", "left")
-        .withColumn("report_date", F.lit(frames.AS_OF).cast("date"))
-    )
-    target = run_dir(spark, "scorecard_report", out_dir)
-    report.write.mode("overwrite").parquet(os.path.join(target, "records"))
-    append_reports(report_rows(models.select("model_id"), frames.AS_OF, "2025-01-01", frames.AS_OF),
-                   os.path.join(target, "scorecard_report"))
-    return spark.read.parquet(os.path.join(target, "records"))
+        F.round(100 * F.avg(F.col("defaulted").cast("double")), 2).alias("default_rate"))
+    segments = listed(by_type, "segments", "loan_type", "total_count", "avg_score", "default_rate")
+    report = models
+    for section in (header, shares, table, listed(bins, "psi_table", "range", "reference", "current", "psi"), features, segments):
+        report = report.join(section, "model_id", "left")
+    report = report.withColumns({
+        "psi_table": F.coalesce("psi_table", F.array().cast(PSI_TABLE)), "features": F.coalesce("features", F.array().cast(FEATURES)),
+        "report_date": F.lit(as_of).cast("date")})
+    records = os.path.join(target, "records")
+    report.write.mode("overwrite").parquet(records)
+    append_reports(report_rows(models.select("model_id"), as_of, first, as_of), os.path.join(target, "scorecard_report"))
+    return t.spark.read.parquet(records)
+
+
+PSI_TABLE = "array<struct<range:string,reference:double,current:double,psi:double>>"
+FEATURES = "array<struct<name:string,importance:double,description:string>>"
+
+
+def scorecard_report_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scorecard report records of all production models, as stored."""
+    return scorecard_report(Lending(spark, base_dir), run_dir(spark, "scorecard_report", out_dir))
+
+
+def report_detail_record(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Title, summary, stability table and described features of the stored report records."""
+    return scorecard_report_dataset(spark, base_dir, out_dir).select("model_id", "report_title", "executive_summary", "psi_table", "features")
+
+
+STATUS_REPORT = """
+SELECT status, count(*) AS n_applications, CAST(sum(requested_amount) AS DECIMAL(25,2)) AS requested_total
+FROM {applications}
+WHERE (:loan_type IS NULL OR loan_type = :loan_type)
+  AND (:start_date IS NULL OR application_date >= :start_date)
+  AND (:end_date IS NULL OR application_date <= :end_date)
+GROUP BY status
+"""
+NO_LIMITS = {"loan_type": None, "start_date": None, "end_date": None}
+STATUS_RUNS = {
+    "all": NO_LIMITS,
+    "since": NO_LIMITS | {"start_date": dt.date(2025, 1, 1)},
+    "type": {"loan_type": "Auto", "start_date": dt.date(2024, 1, 1), "end_date": dt.date(2024, 12, 31)},
+    "quoted": NO_LIMITS | {"loan_type": "Auto' OR '1'='1"},
+}
+
+
+def status_report(applications: DataFrame, values: dict) -> DataFrame:
+    """Applications by status under named values; null doesn't restrict, and a missing name fails.
+
+    The values are bound to the query as data and never become part of its text.
+    """
+    return applications.sparkSession.sql(STATUS_REPORT, args=values, applications=applications)
+
+
+def named_value_report(spark: SparkSession, base_dir: str, runs: dict[str, dict] = STATUS_RUNS) -> DataFrame:
+    """The status report once for each named set of values."""
+    applications = Lending(spark, base_dir).loan_application
+    return reduce(DataFrame.unionByName, [status_report(applications, v).select(F.lit(run).alias("run"), "*") for run, v in runs.items()])

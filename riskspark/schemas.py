@@ -77,7 +77,13 @@ RISK_SCORE = _schema(
 
 MONITORING_FILES = _schema(("file_path", S), ("content", S), ("modified_at", TS))
 
-TABLES: dict[str, T.StructType] = {
+MODEL_SCORECARD = _schema(
+    ("entry_id", S), ("model_id", S), ("characteristic", S), ("attribute", S),
+    ("lower_bound", dec(15, 4)), ("upper_bound", dec(15, 4)), ("points", dec(8, 2)),
+)
+
+# Tables that arrive as raw extracts.
+RAW_TABLES: dict[str, T.StructType] = {
     "customer_profile": CUSTOMER_PROFILE,
     "credit_bureau_data": CREDIT_BUREAU_DATA,
     "loan_application": LOAN_APPLICATION,
@@ -88,6 +94,7 @@ TABLES: dict[str, T.StructType] = {
     "risk_score": RISK_SCORE,
     "monitoring_files": MONITORING_FILES,
 }
+TABLES = RAW_TABLES | {"model_scorecard": MODEL_SCORECARD}
 
 # Key columns that must be present for a row to be usable, beyond the table's first column.
 REQUIRED_KEYS: dict[str, list[str]] = {

@@ -94,7 +94,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -116,7 +116,7 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int
     try:
         if upd.isEmpty():
             return
-        if _exists(spark, path):
+        if exists(spark, path):
             touched = [r["_bucket"] for r in upd.select("_bucket").distinct().collect()]
             old = spark.read.parquet(path).where(F.col("_bucket").isin(*touched))
             new_keys = upd.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
@@ -141,6 +141,6 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int
 
 def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table written by ``merge_by_key``; before its first row it is empty."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).drop("_bucket")

@@ -24,21 +24,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class Lending:
     """Lazy accessor for the lending tables below one folder: ``Lending(spark, d).risk_score``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.replaced = replaced or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.base_dir, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return self.replaced[name] if name in self.replaced else read_table(self.spark, self.base_dir, name)
+
+    def replacing(self, **tables: DataFrame) -> Lending:
+        """The same tables with some of them taken from elsewhere."""
+        return Lending(self.spark, self.base_dir, self.replaced | tables)
 
 
 def existing_tables(spark: SparkSession, base_dir: str) -> list[str]:
-    """Names of the lending tables present below ``base_dir`` (setup check)."""
+    """Names of the raw lending tables present below ``base_dir`` (setup check)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base_dir)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return [n for n in schemas.TABLES if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, n)))]
+    return [n for n in schemas.RAW_TABLES if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, n)))]
