@@ -15,6 +15,25 @@ RECENT_DAYS = 90
 MEASURES = ["monthly_debt", "late_starts", "scheduled", "paid"]
 
 
+REPAYMENT_HISTORY_SQL = """
+WITH pays AS (SELECT DISTINCT payment_id, loan_id, scheduled_date, payment_date, scheduled_amount, payment_amount FROM payment_history),
+late AS (SELECT DISTINCT delinquency_id, loan_id, start_date FROM loan_delinquency),
+other AS (SELECT a.application_id, a.application_date AS d, l.* EXCLUDE (application_id)
+          FROM loan_application a JOIN loan_account l ON l.customer_id = a.customer_id AND l.application_id <> a.application_id),
+debt AS (SELECT application_id, sum(monthly_payment) AS debt FROM other WHERE origination_date < d AND d <= maturity_date GROUP BY 1),
+recent AS (SELECT DISTINCT application_id FROM other JOIN late USING (loan_id) WHERE d - start_date BETWEEN 0 AND 90),
+ratio AS (SELECT application_id, sum(payment_amount) FILTER (payment_date < d) AS paid, sum(scheduled_amount) AS due
+          FROM other JOIN pays USING (loan_id) WHERE scheduled_date < d GROUP BY 1),
+income AS (SELECT customer_id, arg_max(coalesce(annual_income, 0), last_updated)::DOUBLE AS income FROM customer_profile GROUP BY 1)
+SELECT a.application_id, coalesce(debt, 0)::DOUBLE AS monthly_debt,
+       CASE WHEN income <> 0 THEN coalesce(debt, 0)::DOUBLE / (income / 12) ELSE 0 END AS debt_to_income_ratio,
+       (recent.application_id IS NOT NULL)::INT AS recent_delinquency,
+       CASE WHEN due <> 0 THEN coalesce(paid, 0)::DOUBLE / due::DOUBLE ELSE 0 END AS payment_ratio
+FROM loan_application a LEFT JOIN debt USING (application_id) LEFT JOIN recent ON recent.application_id = a.application_id
+     LEFT JOIN ratio ON ratio.application_id = a.application_id LEFT JOIN income ON income.customer_id = a.customer_id
+"""
+
+
 def _changes(rows: DataFrame, day: Column, **measures: Column) -> DataFrame:
     """Changes of the measures, in force from ``day`` on, added up per loan and day."""
     zero = F.lit(0).cast("decimal(20,2)")
