@@ -1,8 +1,9 @@
-"""Removal of multi-line chunks that repeat across a corpus.
+"""Removal of multi-line passages that repeat across a corpus.
 
 Lines are grouped into chunks by their content: a rolling hash over the hashes of neighbouring lines
-says where a chunk ends. An inserted line moves only the boundaries near it, so the same passage falls
-into the same chunks in every document. Of chunks with equal bytes the first stays.
+says where a chunk ends. An inserted line moves only the boundaries near it, so a long passage falls
+into the same chunks in every document, and a few hashes find it again. Its ends, and passages too
+short for a chunk of their own, are found by pairs of neighbouring lines. Of equal ones the first stays.
 """
 
 from __future__ import annotations
@@ -15,19 +16,26 @@ from pyspark.sql import functions as F
 from riskspark.llm import work
 from riskspark.llm.work import let
 
+#: Line feeds before a line that is not blank: blank lines belong to the line above them.
+LINE_END = r"\n(?=[^\S\n]*\S)"
+
+
+def lines_of(text: Column) -> Column:
+    """Lines that joined by line feeds give the text again, each with the blank lines below it; null counts as empty."""
+    return F.split(F.coalesce(text, F.lit("")), LINE_END, -1)
+
 
 def chunks(text: Column, mean_lines: int = 4) -> Column:
-    """Array of (n_lines, text) that joined by line feeds gives the text again; null counts as empty.
+    """Array of (first, lines, after): the number of a chunk's first line, its lines, and the line below it.
 
     A chunk ends after a line when the hash over the line and the one before it falls on one of
     ``mean_lines`` values, and at the end of the text.
     """
     ends_here = lambda hashes, i: F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(mean_lines)) == 0
     ends = lambda hashes: F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: (i == F.size(hashes)) | ends_here(hashes, i))
-    cut = lambda lines, skip, end: F.struct((end - skip).alias("n_lines"), F.array_join(F.slice(lines, skip + 1, end - skip), "\n").alias("text"))
-    pieces = lambda lines, ends: F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1)), ends, lambda skip, end: cut(lines, skip, end))
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    return let(lines, lambda own: let(with_hashes(own, ends), lambda at: pieces(own, at)))
+    cut = lambda lines, first, end: F.struct(first.alias("first"), F.slice(lines, first + 1, end - first).alias("lines"), F.get(lines, end).alias("after"))
+    pieces = lambda lines, ends: F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1)), ends, lambda first, end: cut(lines, first, end))
+    return let(lines_of(text), lambda own: let(with_hashes(own, ends), lambda at: pieces(own, at)))
 
 
 def with_hashes(lines: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,31 +43,55 @@ def with_hashes(lines: Column, body: Callable[[Column], Column]) -> Column:
     return let(F.transform(lines, lambda line: F.xxhash64(line)), body)
 
 
+def pairs(chunk: Column) -> Column:
+    """Digests of each line of a chunk with the line below it; null where the upper one is blank or the last of the text.
+
+    Blank lines below the pair do not count, those inside do.
+    """
+    digest = lambda upper, lower: F.when(upper.rlike(r"\S"), F.unhex(F.sha2(F.concat(upper, F.lit("\n"), F.substring_index(lower, "\n", 1)), 256)))
+    return F.transform(chunk["lines"], lambda line, i: digest(line, F.coalesce(F.get(chunk["lines"], i + 1), chunk["after"])))
+
+
+def later_copies(parts: DataFrame, name: str) -> DataFrame:
+    """``parts`` (digest, place) whose digest an earlier place has too."""
+    parts = work.saved(parts, name)
+    first = parts.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return parts.join(first, "digest").where("place != first")
+
+
 def remove_repeated(docs: DataFrame, mean_lines: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_lines, n_removed, text) per row of ``docs``, text without repeated chunks.
+    """(doc_id, n_lines, n_removed, text) per row of ``docs``, text without repeated passages.
 
-    Only chunks of two or more lines that are not blank are removed. Of equal ones that of the smallest
-    id stays (rows without an id come last), then the first in the files and in the text; so the second
-    of two repeated rows keeps its single lines only. A null text is an empty one.
+    A line goes when it stands in a passage of two or more lines, not counting blank ones, that was
+    there before; blank lines below it go with it. Before means in a row of a smaller id (rows without
+    an id come last), then earlier in the files and in the text; so the second of two repeated rows
+    keeps its text only if that is a single line. A null text is an empty one.
     """
     docs, at = work.numbered(docs)
     docs = docs.select(at.alias("at"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    pieces = docs.select("at", "doc_id", F.posexplode(chunks(F.col("text"), mean_lines)).alias("piece", "chunk")).where("chunk.n_lines > 1 and trim(chunk.text) != ''")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", "piece")
-    hashed = work.saved(pieces.select(F.xxhash64("chunk.text").alias("hash"), place.alias("place")), "chunk-hashes")
-    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    hits = hashed.join(repeated, "hash").select("place.at", "place.piece")
-    seen = work.saved(pieces.join(hits, ["at", "piece"]).select(place.alias("place"), F.col("chunk.text").alias("chunk")), "repeated-chunks")
-    first = seen.groupBy("chunk").agg(F.min("place").alias("first"))
-    removed = seen.join(first, "chunk").where("place != first").groupBy("place.at").agg(F.collect_list("place.piece").alias("removed"))
-
-    own = docs.join(removed, "at", "left").select("doc_id", chunks(F.col("text"), mean_lines).alias("chunks"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
-    count = lambda kept: F.aggregate(kept, F.lit(0), lambda n, c: n + c["n_lines"])
-    stays = F.filter("chunks", lambda _, i: ~F.array_contains("removed", i))
-    return own.select("doc_id", count(F.col("chunks")).alias("n_lines"), stays.alias("kept"), "chunks").select(
-        "doc_id", "n_lines", (F.col("n_lines") - count(F.col("kept"))).alias("n_removed"), F.array_join("kept.text", "\n").alias("text"))
+    pieces = docs.select("at", "doc_id", F.explode(chunks(F.col("text"), mean_lines)).alias("chunk"))
+    place = lambda line: F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", line.alias("line")).alias("place")
+
+    several = pieces.where((F.size("chunk.lines") > 1) & F.get("chunk.lines", F.lit(0)).rlike(r"\S"))
+    whole = several.select(F.unhex(F.sha2(F.array_join("chunk.lines", "\n"), 256)).alias("digest"), place(F.col("chunk.first")), F.size("chunk.lines").alias("n"))
+    copied = work.saved(later_copies(whole, "chunk-digests").select("place.at", F.col("place.line").alias("first"), "n"), "copied-chunks")
+
+    # Pairs inside a copied chunk are copies as well, so only the others are compared.
+    each = pieces.select("at", "doc_id", "chunk.first", F.size("chunk.lines").alias("n"), F.posexplode(pairs(F.col("chunk"))).alias("i", "digest")).where("digest is not null")
+    inside = F.when(F.col("i") < F.col("n") - 1, F.col("first"))
+    rest = each.select("digest", place(F.col("first") + F.col("i")), "at", inside.alias("first")).join(copied, ["at", "first"], "left_anti").select("digest", "place")
+    paired = later_copies(rest, "pair-digests").select("place.at", F.col("place.line").alias("first"), F.lit(2).alias("n"))
+    gone = copied.unionByName(paired).select("at", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
+    removed = gone.groupBy("at").agg(F.collect_set("line").alias("removed"))
+
+    nothing = F.array().cast("array<int>")
+    stays = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("removed", nothing)), lambda i: F.get(lines, i))
+    count = lambda value: F.length(value) - F.length(F.replace(value, F.lit("\n"), F.lit(""))) + 1
+    own = docs.join(removed, "at", "left").select("doc_id", count(F.coalesce("text", F.lit(""))).alias("n_lines"), let(lines_of(F.col("text")), stays).alias("kept"))
+    own = own.select("doc_id", "n_lines", F.size("kept").alias("some"), F.array_join("kept", "\n").alias("text"))
+    return own.select("doc_id", "n_lines", (F.col("n_lines") - F.when(F.col("some") > 0, count(F.col("text"))).otherwise(0)).alias("n_removed"), "text")
 
 
 def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All ``documents`` without the multi-line chunks that an earlier document holds."""
+    """All ``documents`` without the multi-line passages that an earlier document holds."""
     return remove_repeated(work.read(spark, base_dir, "documents"))
