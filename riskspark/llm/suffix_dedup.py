@@ -1,16 +1,19 @@
 """Removal of every byte inside a long string that occurs twice, by a distributed merge sort of suffixes.
 
 Two equal strings of ``length`` bytes agree on where the smallest hash among their first ``window``
-short substrings lies. Only suffixes from such anchors are sorted, and of these only the ones whose
-first bytes are met twice. Tasks sort their suffixes into runs and send them front-coded: each suffix
-as the length that it shares with the one before, and the rest. Receiving tasks merge the runs in a
-loser tree that keeps the known common prefixes and never compares them again. Suffixes that share
-a long enough prefix end up side by side, and the strings around their anchors are told apart there.
+short substrings lies. Anchors whose whole surroundings are equal are counted by a digest, however
+many copies there are. Only one suffix for each different surroundings is sorted, and only where its
+first bytes are met in others too. Tasks sort their suffixes into runs and send them front-coded: each
+suffix as the length that it shares with the one before, and the rest. Receiving tasks merge the runs,
+one long prefix at a time, in a loser tree that keeps the known common prefixes and never compares them
+again. Suffixes that share the prefix end up side by side, and the strings around their anchors are told
+apart there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import groupby
 
 import numpy as np
@@ -26,9 +29,13 @@ from riskspark.llm.words import pieces
 BASE = 0x9E3779B97F4A7C15
 GRAM = 16
 
-#: A front-coded suffix: bytes shared with the suffix before it in the run and the rest; the same for the
-#: bytes left of the anchor, read backwards; then the row, the anchor, and the first and last string start.
-SUFFIX = "prefix int, run long, place int, shared int, rest binary, shared_left int, rest_left binary, row long, anchor int, first int, last int"
+#: An anchor: hash of the bytes that all its strings share from it on, digest of its surroundings, row and place.
+ANCHOR = "key long, low long, high long, row long, at long"
+
+#: A front-coded suffix: its anchor's key, bytes shared with the suffix before it in the run and the rest; the same
+#: for the bytes left of the anchor, read backwards; then whether its surroundings have copies, the row, and the first
+#: and last string start.
+SUFFIX = "key long, run long, place int, shared int, rest binary, shared_left int, rest_left binary, copied boolean, row long, first int, last int"
 FIELDS = SUFFIX.replace(",", "").split()[::2]
 
 
@@ -71,7 +78,7 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int, window: int) -> tup
 
 
 def find_anchors(length: int, window: int):
-    """Task function: texts (row, text) to their anchors (key, row, at), at being packed as in ``places``."""
+    """Task function: texts (row, text) to their anchors, ``at`` being packed as in ``places``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +91,9 @@ def find_anchors(length: int, window: int):
                 anchor, first, last, key = anchors(data, np.repeat(offsets[1:], np.diff(offsets)), length, window)
                 text = np.searchsorted(offsets, first, side="right") - 1
                 at = (first - offsets[text] << 24) + (anchor - first << 12) + (last - first)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(rows[begin + text]), pa.array(at)], names=["key", "row", "at"])
+                around = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), (last + length).tolist())]
+                low, high = np.frombuffer(b"".join(around), dtype=np.int64).reshape(-1, 2).T.copy()
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, low, high, rows[begin + text], at)], names=ANCHOR.replace(",", "").split()[::2])
 
     return find
 
@@ -103,14 +112,14 @@ def shared(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 def sorted_run(suffixes: list[tuple], run: int) -> pa.RecordBatch:
-    """Suffixes (right, left, row, anchor, first, last) as a sorted, front-coded run."""
+    """Suffixes (key, right, left, copied, row, first, last) as a front-coded run, sorted within each key."""
     suffixes.sort()
-    coded, right, left, place = [], b"", b"", 0
-    for place, (r, l, *where) in enumerate(suffixes):
-        same, same_left = (shared(right, r), shared(left, l)) if right[:3] == r[:3] else (0, 0)
-        coded.append((int.from_bytes(r[:3]), run, place, same, r[same:], same_left, l[same_left:], *where))
-        right, left = r, l
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    coded, before, right, left = [], None, b"", b""
+    for place, (key, r, l, *where) in enumerate(suffixes):
+        same, same_left = (shared(right, r), shared(left, l)) if key == before else (0, 0)
+        coded.append((key, run, place, same, r[same:], same_left, l[same_left:], *where))
+        before, right, left = key, r, l
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
     columns = zip(*coded) if coded else [[]] * len(FIELDS)
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, k in zip(columns, SUFFIX.replace(",", "").split()[1::2])], names=FIELDS)
 
@@ -123,9 +132,10 @@ def cut_runs(length: int, run_bytes: int = 32 << 20):
         for batch in batches:
             for row, _, text, found in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
-                for anchor, first, last in map(places, found):
+                for a in found:
+                    anchor, first, last = places(a["at"])
                     right, left = data[anchor : last + length], data[first:anchor][::-1]
-                    suffixes.append((right, left, row, anchor, first, last))
+                    suffixes.append((a["key"], right, left, a["copied"], row, first, last))
                     size += len(right) + len(left)
                 if size > run_bytes:
                     yield sorted_run(suffixes, run)
@@ -174,62 +184,53 @@ def merged(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple[int
 
 
 def decoded(run: Iterator[tuple]) -> Iterator[tuple[int, bytes, tuple]]:
-    """Suffixes of a front-coded run: (shared, right, (left, row, anchor, first, last))."""
+    """Suffixes of a front-coded run: (shared, right, (left, copied, row, first, last))."""
     right = left = b""
     for _, _, _, same, rest, same_left, rest_left, *where in run:
         right, left = right[:same] + rest, left[:same_left] + rest_left
         yield same, right, (left, *where)
 
 
-def repeated_strings(group: dict[tuple[bytes, bytes], list[tuple]], length: int) -> Iterator[tuple[int, int, int]]:
-    """Covered stretches (row, start, end) of suffixes that share a prefix, given by their content.
+def repeated_strings(group: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
+    """Covered stretches (row, start, end) of different surroundings (right, left, copied, row, first, last) of one prefix.
 
-    Content met twice repeats as a whole. Otherwise every string of ``length`` bytes around the anchor is
-    hashed and counted over the group.
+    Every string of ``length`` bytes around the anchor is hashed and counted over the group. Surroundings
+    that have copies are covered as a whole anyway, so they only count for the others.
     """
-    if len(group) == 1:
-        hit = [(0, None)] if len(next(iter(group.values()))) > 1 else []
-    else:
-        hashes, owner, start = [], [], []
-        for k, (right, left) in enumerate(group):
-            data = np.frombuffer(left[::-1] + right, dtype=np.uint8)
-            sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * POWERS[: len(data)])]
-            strings = (sums[length:] - sums[: len(sums) - length]) * INVERSE[: len(sums) - length]
-            hashes.append(strings)
-            owner.append(np.full(len(strings), k))
-            start.append(np.arange(len(strings)))
-        _, which, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        owner, start = np.concatenate(owner), np.concatenate(start)
-        twice = (count[which] > 1) | np.array([len(v) > 1 for v in group.values()])[owner]
-        owner, start = owner[twice], start[twice]
-        new = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else []
-        hit = [(int(owner[i]), (int(start[i]), int(start[j]))) for i, j in zip(new, np.r_[new[1:] - 1, len(owner) - 1] if len(owner) else [])]
-    members = list(group.values())
-    for k, inside in hit:
-        for row, _, first, last in members[k]:
-            low, high = inside or (0, last - first)
-            yield row, first + low, first + high + length
+    if len(group) < 2:
+        return
+    hashes = []
+    for right, left, *_ in group:
+        data = np.frombuffer(left[::-1] + right, dtype=np.uint8)
+        sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * POWERS[: len(data)])]
+        hashes.append((sums[length:] - sums[: len(sums) - length]) * INVERSE[: len(sums) - length])
+    _, which, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    twice, end = count[which] > 1, 0
+    for (_, _, copied, row, first, _), strings in zip(group, hashes):
+        begin, end = end, end + len(strings)
+        if not copied and len(hit := np.flatnonzero(twice[begin:end])):
+            yield row, first + int(hit[0]), first + int(hit[-1]) + length
 
 
 POWERS, INVERSE = powers(1 << 11), powers(1 << 11, pow(BASE, -1, 1 << 64))
 
 
 def merge_runs(length: int, window: int):
-    """Task function: runs, sorted by prefix, run and place, to covered stretches (row, start, end)."""
+    """Task function: runs, sorted by key, run and place, to covered stretches (row, start, end)."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
-        for _, same_prefix in groupby(records(batches), key=lambda r: r[0]):
-            runs = [decoded(iter(list(own))) for _, own in groupby(same_prefix, key=lambda r: r[1])]
-            group: dict[tuple[bytes, bytes], list[tuple]] = {}
-            for same, right, (left, *where) in merged(runs):
+        for _, same_key in groupby(records(batches), key=lambda r: r[0]):
+            runs = [decoded(iter(list(own))) for _, own in groupby(same_key, key=lambda r: r[1])]
+            group: list[tuple] = []
+            for same, right, where in merged(runs):
                 if same < length - window + 1 and group:
                     yield from repeated_strings(group, length)
-                    group = {}
-                group.setdefault((right, left), []).append(where)
+                    group = []
+                group.append((right, *where))
             yield from repeated_strings(group, length)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,6 +261,19 @@ def without(text: Column, covered: Column) -> Column:
     return cut(text, covered)
 
 
+def split_copies(found: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches (row, start, end) around anchors that have copies, and the anchors to compare (row, key, at, copied).
+
+    Of equal surroundings one anchor is compared, and only if others share its key.
+    """
+    content = ["key", "low", "high"]
+    distinct = work.saved(found.groupBy(*content).agg((F.count("*") > 1).alias("copied"), F.min(F.struct("row", "at")).alias("one")), "surroundings")
+    first = F.shiftright("at", 24)
+    whole = found.join(distinct.where("copied").select(*content), content).select("row", first.cast("int").alias("start"), (first + F.col("at").bitwiseAND(0xFFF) + length).cast("int").alias("end"))
+    several = distinct.groupBy("key").count().where("count > 1").select("key")
+    return whole, distinct.join(several, "key").select("one.row", "key", "one.at", "copied")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, window: int = 256, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) per row: texts without what occurs twice anywhere.
 
@@ -270,13 +284,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, window: int = 256, doc_id
     """
     docs, row = work.numbered(docs)
     docs = docs.select(row.alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = work.saved(docs.select("row", "text").mapInArrow(find_anchors(length, window), "key long, row long, at long"), "anchors")
-    twice = found.groupBy("key").count().where("count > 1").select("key")
-    candidates = found.join(twice, "key").groupBy("row").agg(F.collect_list("at").alias("anchors"))
+    found = work.saved(docs.select("row", "text").mapInArrow(find_anchors(length, window), ANCHOR), "anchors")
+    whole, compared = split_copies(found, length)
+    candidates = compared.groupBy("row").agg(F.collect_list(F.struct("key", "at", "copied")).alias("anchors"))
     # Both joins with the texts read the same columns, so the texts are shuffled once.
     runs = docs.join(candidates, "row").mapInArrow(cut_runs(length), SUFFIX)
-    stretches = runs.repartition("prefix").sortWithinPartitions("prefix", "run", "place").mapInArrow(merge_runs(length, window), "row long, start int, end int")
-    covered = stretches.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+    stretches = runs.repartition("key").sortWithinPartitions("key", "run", "place").mapInArrow(merge_runs(length, window), "row long, start int, end int")
+    covered = stretches.unionByName(whole).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     return docs.join(covered, "row", "left").select("doc_id", without(F.col("text"), F.col("covered")).alias("own")).select("doc_id", "own.*")
 
 
