@@ -26,19 +26,23 @@ ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 #: Character class, its pattern, and the bits per character from which a window of 20 counts as random.
+#: Of random single-case strings 83 % of those of 32 letters reach 3.7 bits; long compound words stay below.
 CLASSES = (
     ("hex", r"^[0-9a-fA-F]+$", 3.0),
-    ("letters", r"^[a-z]+$|^[A-Z]?[a-z]+$|^[A-Z]+$", 4.1),
+    ("letters", r"^[a-z]+$|^[A-Z]?[a-z]+$|^[A-Z]+$", 3.7),
     ("mixed", r"", 3.7),
 )
 
-#: Random-looking strings that are no secrets: UUIDs, paths of words, dates and counters.
+#: Random-looking strings that are no secrets: UUIDs, dates and counters.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]+[/_=-])+[A-Za-z]*$",
     r"^[0-9+/_=-]+$",
 )
 
+#: Paths and names are no secrets either if each part is cased like a word or a few joined ones, and no longer than words are.
+PATH = r"^/?([A-Za-z]+[/_=-])+[A-Za-z]*$"
+WORD = r"^(?:[A-Z]{0,19}|[A-Z]?[a-z]{1,18}(?:[A-Z][a-z]{2,18}){0,4})$"
+
 
 def places(text: Column, pattern: str) -> Column:
     """Array of (start, match) of all matches, counted in code points.
@@ -99,7 +103,8 @@ def entropy_spans(text: Column) -> Column:
         return let(random_part(p["match"], threshold), lambda r: F.struct(
             (p["start"] + r["low"]).alias("start"), (p["start"] + r["high"]).alias("end"), F.concat(F.lit("entropy_"), kind).alias("kind")))
 
-    allowed = lambda p: p["match"].rlike("|".join(ALLOWED))
+    of_words = lambda value: value.rlike(PATH) & F.forall(F.split(value, "[/_=-]"), lambda part: part.rlike(WORD))
+    allowed = lambda p: p["match"].rlike("|".join(ALLOWED)) | of_words(p["match"])
     return F.filter(F.transform(F.filter(places(text, CANDIDATE), lambda p: ~allowed(p)), judged), lambda s: s["start"].isNotNull())
 
 
