@@ -130,8 +130,6 @@ class Index:
     """Benchmark items by window width, with all that a task needs to search its documents."""
 
     vocabulary: Vocabulary
-    weights: np.ndarray
-    unknown: float
     basis: np.ndarray
     items: list[Item]
     groups: dict[int, Group]
@@ -146,15 +144,13 @@ class Index:
             if not len(found.hash):
                 continue
             term = self.vocabulary.ids(found)
-            mass = np.where(term >= 0, self.weights[term], self.unknown) ** 2
-            all_mass, own_mass = np.r_[0, np.cumsum(mass)], np.r_[0, np.cumsum(np.where(term >= 0, mass, 0))]
             end_of_text = np.cumsum(np.bincount(found.text))[found.text]
             for width, group in self.groups.items():
                 step, telling = max(1, width // 4), np.r_[0, np.cumsum((group.count[term] > 0) & (term >= 0))]
                 start = np.flatnonzero(found.place % step == 0)
                 end = np.minimum(start + width + step, end_of_text[start])
-                # A leak holds telling terms, and no window is closer to an item than its share of benchmark terms allows.
-                near = (telling[end] > telling[start]) & (own_mass[end] - own_mass[start] >= self.cosine**2 * (all_mass[end] - all_mass[start]))
+                # A leak holds at least half of its item's telling terms.
+                near = telling[end] - telling[start] >= group.needed.min()
                 for s, e, k, cosine in self.candidates(term, start[near], end[near], group):
                     item, said = self.items[k], found.hash[s:e].tolist()
                     if 2 * len(item.telling.intersection(said)) >= len(item.telling) and (overlap := item.overlap(said)) >= self.overlap:
@@ -205,7 +201,7 @@ def index(docs: DataFrame, items: list[str | None], text: str = "text", rank: in
             widths.setdefault(width, []).append(k)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     groups = {w: Group(members, made, latent, vocabulary.terms) for w, members in widths.items()}
-    return Index(vocabulary, weights, float(np.log(passages + 1)), basis, made, groups, cosine, overlap)
+    return Index(vocabulary, basis, made, groups, cosine, overlap)
 
 
 def leaks(text: Column, found: Index) -> Column:
