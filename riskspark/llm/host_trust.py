@@ -9,6 +9,7 @@ distrust makes up more than a threshold of what reached the host.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +54,15 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return links.select("src", host_of(F.col("to")).alias("dst")).where("src != dst and src != '' and dst != ''")
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 16) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int | None = None, tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust per host (host, trust, distrust), each summing to 1 over all hosts.
 
     links: (src, dst), repeats count as weight. seeds: (host, trust, distrust), masses of any scale.
     Each round passes ``damping`` of a host's score on, in shares of its links, and gives the seeds
     their part anew. What hosts without links would pass on goes back to the seeds, which only
-    scales the scores, so the final division covers it. After ``rounds`` rounds the scores differ
-    from their limit by less than 2 * damping ** rounds in sum. No seeds: an empty result.
+    scales the scores, so the final division covers it. Rounds go on until every host that a seed
+    reaches has a score and four rounds change the scores by at most ``tolerance`` in sum, or until
+    ``rounds`` are done if given. No seeds: an empty result.
     """
     pairs = links.groupBy("src", "dst").count()
     out = pairs.groupBy("src").agg(F.sum("count").alias("total"))
@@ -74,12 +76,17 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     )
     totals = start.groupBy("kind").agg(F.sum("score").alias("total"))
     start = work.settled(start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("score") / F.col("total")).alias("score")))
-    scores, again = start, start.withColumn("score", F.col("score") * (1 - damping))
-    for done in range(1, rounds + 1):
+    scores, settled, again = start, start, start.withColumn("score", F.col("score") * (1 - damping))
+    for done in count(1):
         passed = scores.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
         scores = passed.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if done % 4 == 0 or done == rounds:
             scores = work.settled(scores)
+            both = scores.unionByName(settled.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"), F.count("*").alias("n"))
+            change, new = both.agg(F.sum(F.abs("change")), F.max((F.col("n") == 1))).first()
+            if done == rounds or not new and (change or 0.0) <= tolerance:
+                break
+            settled = scores
     totals = scores.groupBy("kind").agg(F.sum("score").alias("total"))
     share = scores.join(F.broadcast(totals), "kind").withColumn("score", F.col("score") / F.col("total"))
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
