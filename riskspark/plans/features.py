@@ -56,17 +56,15 @@ def clean_fill_values(a: DataFrame) -> DataFrame:
     return med.unionByName(mod)
 
 
-def cleaned_frame(t: Lending) -> tuple[DataFrame, dict]:
-    """Frame A without exact repeats and with nulls filled (medians / modes fitted on it).
+def filled(a: DataFrame, fit_on: DataFrame) -> DataFrame:
+    """``a`` with nulls filled by the medians and most frequent values of ``fit_on``.
 
     Filled numeric columns are doubles, since a median may lie between two whole numbers.
     """
-    a = latest.drop_repeats(frames.frame_a(t))
-    medians = {r["column_name"]: r["median"] for r in profile.medians(a, CLEAN_NUMERIC).collect()}
-    modes = {r["column_name"]: r["mode"] for r in profile.modes(a, CLEAN_TEXT).collect()}
-    filled = a.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")) for c in CLEAN_NUMERIC}
-                           | {c: F.coalesce(F.col(c), F.lit(modes.get(c)).cast("string")) for c in CLEAN_TEXT})
-    return filled, medians | modes
+    medians = {r["column_name"]: r["median"] for r in profile.medians(fit_on, CLEAN_NUMERIC).collect()}
+    modes = {r["column_name"]: r["mode"] for r in profile.modes(fit_on, CLEAN_TEXT).collect()}
+    return a.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")) for c in CLEAN_NUMERIC}
+                         | {c: F.coalesce(F.col(c), F.lit(modes.get(c)).cast("string")) for c in CLEAN_TEXT})
 
 
 def clean_impute(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,8 +78,9 @@ def clean_impute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def winsorize_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """1st / 99th percentile of each cleaned numeric column and how many values each clip moves."""
-    filled, _ = cleaned_frame(Lending(spark, base_dir))
-    q = profile.percentiles_long(filled, WINSOR_COLUMNS, [0.01, 0.99]).select(
+    a = latest.drop_repeats(frames.frame_a(Lending(spark, base_dir)))
+    clean = filled(a, a)
+    q = profile.percentiles_long(clean, WINSOR_COLUMNS, [0.01, 0.99]).select(
         "column_name", F.col("q")[0].alias("p01"), F.col("q")[1].alias("p99"))
     bounds = {r["column_name"]: (r["p01"], r["p99"]) for r in q.collect()}
     aggs = []
@@ -90,7 +89,7 @@ def winsorize_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
         v = F.col(c).cast("double")
         aggs.append(F.sum((v < F.lit(lo)).cast("long")).alias(f"lo_{c}"))
         aggs.append(F.sum((v > F.lit(hi)).cast("long")).alias(f"hi_{c}"))
-    counts = filled.agg(*aggs)
+    counts = clean.agg(*aggs)
     stacked = ", ".join(f"'{c}', `lo_{c}`, `hi_{c}`" for c in WINSOR_COLUMNS)
     counts = counts.selectExpr(f"stack({len(WINSOR_COLUMNS)}, {stacked}) AS (column_name, n_clipped_low, n_clipped_high)")
     return q.join(counts, "column_name").select(
@@ -99,9 +98,9 @@ def winsorize_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("n_clipped_high", F.lit(0)).cast("long").alias("n_clipped_high"))
 
 
-def winsorize(df: DataFrame, columns, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
-    """Clip each column to its ``lower`` / ``upper`` percentiles (fitted on ``df``)."""
-    q = {r["column_name"]: r["q"] for r in profile.percentiles_long(df, columns, [lower, upper]).collect()}
+def winsorize(df: DataFrame, columns, fit_on: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
+    """Clip each column to its ``lower`` / ``upper`` percentiles in ``fit_on``."""
+    q = {r["column_name"]: r["q"] for r in profile.percentiles_long(fit_on, columns, [lower, upper]).collect()}
     return df.withColumns({
         c: F.least(F.greatest(F.col(c).cast("double"), F.lit(q[c][0])), F.lit(q[c][1])) for c in columns if c in q
     })
@@ -266,29 +265,29 @@ def woe_transform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preprocess(t: Lending, target: str) -> DataFrame:
-    """Preprocess job: applications + customers -> dedup and fill -> clip outliers -> engineer ->
-    stratified split -> decile bins fitted on train -> WoE fitted on train -> encoded sets.
+    """Preprocess job: applications + customers -> dedup -> stratified split -> fill, clip outliers,
+    engineer, decile bins and WoE, all fitted on the training rows -> encoded sets.
 
     Writes train / test sets, their WoE-encoded versions and the scorecard below ``target``; returns the scorecard.
     """
     spark = t.spark
-    filled, _ = cleaned_frame(t)
-    filled = winsorize(filled, WINSOR_COLUMNS).withColumn("age", bands.year_age("date_of_birth", "application_date"))
-    filled = filled.withColumn("rejection_flag", frames.rejection_flag())
-    filled = filled.withColumns({
+    a = latest.drop_repeats(frames.frame_a(t)).withColumn("rejection_flag", frames.rejection_flag())
+    sp = split.stratified_split(a, "application_id", "rejection_flag")
+    is_train = F.col("split") == "train"
+    sp = filled(sp, sp.where(is_train))
+    sp = winsorize(sp, WINSOR_COLUMNS, sp.where(is_train)).withColumn("age", bands.year_age("date_of_birth", "application_date"))
+    sp = sp.withColumns({
         "age_group": bands.age_group("age"),
         "requested_amount_squared": F.pow(F.col("requested_amount").cast("double"), 2),
         "interest_rate_squared": F.pow(F.col("interest_rate").cast("double"), 2),
         "annual_income_squared": F.pow(F.col("annual_income").cast("double"), 2),
         "age_squared": F.pow(F.col("age").cast("double"), 2),
     })
-    sp = split.stratified_split(filled, "application_id", "rejection_flag")
     sp.write.mode("overwrite").partitionBy("split").parquet(os.path.join(target, "split"))
     sp = spark.read.parquet(os.path.join(target, "split"))
-    train = sp.where(F.col("split") == "train")
-    edges = binning.fitted_edges(binning.quantile_edges(train, BIN_FEATURES))
+    edges = binning.fitted_edges(binning.quantile_edges(sp.where(is_train), BIN_FEATURES))
     binned = binning.bin_labels(sp, edges)
-    table = woe.woe_table(binned.where(F.col("split") == "train"), WOE_FEATURES, "rejection_flag")
+    table = woe.woe_table(binned.where(is_train), WOE_FEATURES, "rejection_flag")
     encoded = woe.woe_transform(binned, table, WOE_FEATURES)
     encoded.write.mode("overwrite").partitionBy("split").parquet(os.path.join(target, "woe"))
     card = woe.scorecard(_coefficients(woe.iv_table(table)), table)

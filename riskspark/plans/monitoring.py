@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from math import pi
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -337,6 +338,39 @@ def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SCORE_DENSITY_SQL = """
+WITH s AS (SELECT DISTINCT score_id, model_id, CAST(date_trunc('month', score_date) AS DATE) AS period_start, CAST(score_value AS DOUBLE) AS v
+           FROM risk_score WHERE score_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'),
+b AS (SELECT model_id, period_start, stddev_samp(v) * count(*) ** (-0.2) AS bandwidth FROM s GROUP BY 1, 2 HAVING count(*) > 1 AND stddev_samp(v) > 0)
+SELECT model_id, period_start, CAST(x AS INTEGER) AS x, bandwidth,
+       avg(exp(-(((x - v) / bandwidth) ** 2) / 2) / (bandwidth * sqrt(2 * pi()))) AS density
+FROM s JOIN b USING (model_id, period_start), range(200, 1001, 5) AS g(x) GROUP BY ALL
+"""
+
+
+def density(values: DataFrame, groups: list[str], value: str, low: int, high: int, step: int) -> DataFrame:
+    """Gaussian kernel density of ``value`` per group at low, low + step, ..., high.
+
+    The bandwidth is the standard deviation times n to the power of -1/5. Equal values are counted first,
+    so the work follows the number of different values and not that of the rows. Groups without any
+    spread have no rows.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    sizes = values.groupBy(*groups).agg(F.count(value).alias("total"), F.stddev_samp(F.col(value).cast("double")).alias("spread")).where("spread > 0")
+    sizes = sizes.select(*groups, "total", (F.col("spread") * F.pow("total", F.lit(-0.2))).alias("bandwidth"))
+    points = counts.join(sizes, groups).withColumn("x", F.explode(F.sequence(F.lit(low), F.lit(high), F.lit(step))))
+    kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("bandwidth"), 2) / 2)
+    summed = points.groupBy(*groups, "x", "bandwidth", "total").agg(F.sum(F.col("n") * kernel).alias("weight"))
+    return summed.select(*groups, "x", "bandwidth", (F.col("weight") / (F.col("total") * F.col("bandwidth") * (2 * pi) ** 0.5)).alias("density"))
+
+
+def score_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed distribution of score values per model and month at 200, 205, ..., 1000."""
+    scores = frames.unique_scores(Lending(spark, base_dir).risk_score.where(
+        F.col("score_date").between(F.lit(frames.MONITOR_FIRST_MONTH).cast("date"), F.lit(frames.AS_OF).cast("date"))))
+    return density(scores.withColumn("period_start", F.trunc("score_date", "MM")), GROUP, "score_value", 200, 1000, 5)
+
+
 def auc_by_loan_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC and Gini per model within each loan type, six months pooled."""
     t = Lending(spark, base_dir)

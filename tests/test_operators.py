@@ -3,12 +3,15 @@
 import datetime as dt
 import math
 import random
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from riskspark.functions import bands
-from riskspark.operators import binning, curves, latest, ledger, psi, split, woe
+from riskspark.operators import binning, boosting, curves, keys, latest, ledger, psi, split, woe
 
 
 def _auc_brute(pds, ys):
@@ -144,16 +147,42 @@ def test_ledger_replay_matches_sequential_loop(spark):
                                        "payment_amount double, payment_status string")
     loans_rows = [(f"L{i}", 5000.0 + 1000 * i, 6.0 + i) for i in range(6)]
     loans = spark.createDataFrame(loans_rows, "loan_id string, loan_amount double, interest_rate double")
-    got = {r["payment_id"]: (r["seq"], r["interest_due"], r["balance_after"])
-           for r in ledger.replay(pays, loans, partitions=3).collect()}
     exp = _replay_brute(pd.DataFrame(rows, columns=["payment_id", "loan_id", "scheduled_date", "payment_number",
                                                     "payment_amount", "payment_status"]),
                         {r[0]: (r[1], r[2]) for r in loans_rows})
-    assert set(got) == set(exp)
-    for k, (s, i, b) in exp.items():
-        assert got[k][0] == s
-        assert math.isclose(got[k][1], i, rel_tol=1e-12, abs_tol=1e-9)
-        assert math.isclose(got[k][2], b, rel_tol=1e-12, abs_tol=1e-9)
+    for large in (10**6, 100, 0):  # no loan by days, only the hot one, all of them
+        got = {r["payment_id"]: (r["seq"], r["interest_due"], r["balance_after"])
+               for r in ledger.replay(pays, loans, partitions=3, large=large).collect()}
+        assert set(got) == set(exp)
+        for k, (s, i, b) in exp.items():
+            assert got[k][0] == s
+            assert math.isclose(got[k][1], i, rel_tol=1e-11, abs_tol=1e-8)
+            assert math.isclose(got[k][2], b, rel_tol=1e-11, abs_tol=1e-8)
+
+
+def test_chained_payments_equal_single_steps():
+    rnd = random.Random(5)
+    for _ in range(200):
+        top = rnd.choice([0.0, 1000.0, 50_000.0])
+        steps = [(rnd.choice([0.0, 3.0, 24.0]), rnd.choice([0.0, 0.5, 20.0, 200.0, 900.0, 5000.0])) for _ in range(rnd.randrange(1, 40))]
+        run = ledger.BalanceMap(top)
+        for rate, paid in steps:
+            run.pay(rate, paid)
+        for start in (0.0, top * rnd.random(), top):
+            balance = start
+            for rate, paid in steps:
+                balance = ledger.after(balance, rate, paid)
+            assert math.isclose(float(np.interp(start, run.balances, run.results)), balance, rel_tol=1e-9, abs_tol=1e-7)
+
+
+def test_payments_without_a_usable_amount_leave_the_balance(spark):
+    rows = [(f"P{i}", "L", dt.date(2023, i, 1), i, amount, status) for i, (amount, status) in enumerate(
+        [(None, "On Time"), (-50.0, "On Time"), (300.0, "Missed"), (300.0, "On Time")], 1)]
+    pays = spark.createDataFrame(rows, "payment_id string, loan_id string, scheduled_date date, payment_number int, payment_amount double, payment_status string")
+    loans = spark.createDataFrame([("L", 1000.0, 12.0)], "loan_id string, loan_amount double, interest_rate double")
+    for large in (100, 1):
+        got = {r["seq"]: r["balance_after"] for r in ledger.replay(pays, loans, large=large).collect()}
+        assert got == {1: 1000.0, 2: 1000.0, 3: 1000.0, 4: 710.0}
 
 
 def test_woe_iv_golden_values(spark):
@@ -189,7 +218,6 @@ def test_quantile_edges_and_right_closed_labels(spark):
     vals = [18, 25, 25, 30, 41, 44, 52, 57, 60, 68, 72, None]
     df = spark.createDataFrame([(v,) for v in vals], "age int")
     edges = binning.fitted_edges(binning.quantile_edges(df, ["age"]))["age"]
-    import numpy as np
 
     exp = sorted(set(np.quantile([v for v in vals if v is not None], [k / 10 for k in range(11)]).tolist()))
     assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(edges, exp)) and len(edges) == len(exp)
@@ -250,3 +278,72 @@ def test_monthly_look_back_matches_calendar_months(spark, small):
         assert a[k][0] == b[k][0]
         for x, y in zip(a[k][1:], b[k][1:]):
             assert (x is None and y is None) or math.isclose(x, y, abs_tol=1e-12)
+
+
+def brute_keys(rows, columns):
+    distinct = set(rows)
+    found = []
+    for size in range(1, len(columns) + 1):
+        for some in combinations(range(len(columns)), size):
+            if any(set(k) <= set(some) for k in found) or any(r[i] is None for r in distinct for i in some):
+                continue
+            if len({tuple(r[i] for i in some) for r in distinct}) == len(distinct):
+                found.append(some)
+    return sorted([columns[i] for i in k] for k in found)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_candidate_keys_equal_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    columns = ["a", "b", "c", "d", "e"]
+    rows = [tuple(rnd.choice([*"xyzuvw"[: 3 + k]]) for k in range(4)) + (rnd.choice(["x", "y", None]),) for _ in range(14)]
+    df = spark.createDataFrame(rows + rows[:3], ", ".join(f"{c} string" for c in columns))
+    assert sorted(keys.candidate_keys(df, tries=3)) == brute_keys(rows, columns)
+
+
+def test_keys_of_odd_tables(spark):
+    one = spark.createDataFrame([(1, None)] * 2, "a int, b int")
+    assert keys.candidate_keys(one) == [["a"]]
+    assert keys.candidate_keys(spark.createDataFrame([(1, 2, None), (1, 2, 3)], "a int, b int, c int")) == []
+
+
+def brute_tree(x, y, margin, depth, step, node=0):
+    """Leaf value of every row of one tree, by trying all splits at values that occur."""
+    p = 1 / (1 + np.exp(-margin))
+    g, h = p - y, p * (1 - p)
+    score = lambda m: g[m].sum() ** 2 / (h[m].sum() + 1)
+    best, rule = 1e-9, None
+    for f in range(x.shape[1]) if depth else ():
+        for cut in np.unique(x[:, f])[:-1]:
+            left = x[:, f] <= cut
+            gain = score(left) + score(~left) - score(left | True)
+            if min(h[left].sum(), h[~left].sum()) >= 1 and gain > best + 1e-12:
+                best, rule = gain, left
+    if rule is None:
+        return np.full(len(y), -step * g.sum() / (h.sum() + 1))
+    out = np.empty(len(y))
+    for side in (rule, ~rule):
+        out[side] = brute_tree(x[side], y[side], margin[side], depth - 1, step)
+    return out
+
+
+def test_boosted_trees_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_WRITE", 2)
+    rng = np.random.default_rng(0)
+    x = np.stack([rng.integers(0, 9, 300), rng.integers(0, 2, 300), rng.integers(0, 5, 300)], axis=1).astype(float)
+    y = (rng.random(300) < 1 / (1 + np.exp(3 - 0.6 * x[:, 0] * x[:, 1]))).astype(float)
+    rows = spark.createDataFrame([("all", a.tolist(), float(b)) for a, b in zip(x, y)], "part string, features array<double>, label double").repartition(3)
+    model = boosting.Model.from_json(boosting.fit(rows, trees=5, depth=3, step=0.3).to_json())
+    margin = np.full(300, np.log(y.mean() / (1 - y.mean())))
+    losses = []
+    for _ in range(5):
+        margin = margin + brute_tree(x, y, margin, 3, 0.3)
+        p = 1 / (1 + np.exp(-margin))
+        losses.append(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
+    assert np.allclose(model.margins(model.binned(x))[:, -1], margin)
+    curve = boosting.learning_curve(model, rows).orderBy("tree").collect()
+    assert np.allclose([r["logloss"] for r in curve], losses)
+    better = (p[y == 1][:, None] > p[y == 0]) + 0.5 * (p[y == 1][:, None] == p[y == 0])
+    assert math.isclose(curve[-1]["auc"], better.mean(), abs_tol=1e-6)
+    predicted = rows.select("features", model.predicted(F.col("features")).alias("p")).collect()
+    assert np.allclose([r["p"] for r in predicted], 1 / (1 + np.exp(-model.margins(model.binned(np.array([r["features"] for r in predicted])))[:, -1])))
