@@ -145,7 +145,8 @@ def robust_fit(rows: DataFrame, p: int, share: float = 0.75, least_spread: float
 
     rows: kind and x, an array of ``p`` numbers. Starts from medians and quartiles. Then the nearest
     ``share`` of the rows gives a new mean and covariance, whose determinant is smaller, until no
-    determinant falls any more. scale brings squared distances to those of normally distributed rows.
+    determinant falls any more. scale brings squared distances to those of normally distributed rows;
+    outliers among the rows make it somewhat larger, so distances err on the side of keeping.
     """
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"p{i}") for i in range(p)]
     width = lambda i: F.greatest((F.col(f"p{i}")[2] - F.col(f"p{i}")[0]) / 1.35, F.lit(least_spread))
