@@ -125,6 +125,15 @@ def squared_distance(p: int) -> Column:
     return reduce(add, (a * a for a in along))
 
 
+def with_fit(rows: DataFrame, fit: DataFrame, p: int, parts: int = 64) -> DataFrame:
+    """``rows`` of kinds that have a fit, with their squared distance from it.
+
+    Each kind is dealt to ``parts`` parts, so no task needs all of a large one.
+    """
+    dealt = fit.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("part", F.pmod(F.hash("x"), F.lit(parts))).join(dealt, ["kind", "part"]).withColumn("distance", squared_distance(p)).drop("part")
+
+
 def nearest_share(rows: DataFrame, fit: DataFrame, p: int, share: float) -> DataFrame:
     """Sums over the ``share`` of each kind's rows that lie nearest to its fit, and how far they reach.
 
@@ -132,7 +141,7 @@ def nearest_share(rows: DataFrame, fit: DataFrame, p: int, share: float) -> Data
     """
     sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(p)]
     products = [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"q{i}_{j}") for i, j in combinations_with_replacement(range(p), 2)]
-    rings = rows.join(fit, "kind").withColumn("distance", squared_distance(p)).groupBy("kind", bucket_of(F.col("distance")).alias("ring")).agg(
+    rings = with_fit(rows, fit, p).groupBy("kind", bucket_of(F.col("distance")).alias("ring")).agg(
         F.count("*").alias("n"), F.max("distance").alias("reach"), *sums, *products)
     kind = Window.partitionBy("kind")
     rings = rings.withColumn("all", F.sum("n").over(kind)).withColumn("before", F.sum("n").over(kind.orderBy("ring")) - F.col("n"))
@@ -183,8 +192,9 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, min_rows
     found = work.saved(found.withColumn("base_failed", failed).withColumn("x", F.when(~failed, vector(F.col("s")))), "statistics")
     passed = work.saved(with_kind(found.where("not base_failed"), by, min_rows), "vectors")
     fit = robust_fit(passed.where("kind is not null").select("kind", "x"), STATISTICS)
-    passed = passed.join(fit, "kind", "left").withColumn("distance", squared_distance(STATISTICS) / F.col("scale"))
-    rows = passed.select("doc_id", "s", "base_failed", "distance").unionByName(found.where("base_failed").select("doc_id", "s", "base_failed", F.lit(None).cast("double").alias("distance")))
+    fitted_rows = with_fit(passed, fit, STATISTICS).withColumn("distance", F.col("distance") / F.col("scale"))
+    others = passed.where("kind is null").unionByName(found.where("base_failed"), allowMissingColumns=True).withColumn("distance", F.lit(None).cast("double"))
+    rows = reduce(DataFrame.unionByName, (part.select("doc_id", "s", "base_failed", "distance") for part in (fitted_rows, others)))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_square(1 - tail, STATISTICS))
     return rows.select("doc_id", *(F.col(f"s.{c}") for c in BASE), "base_failed", "distance", kept.alias("kept"))
 
