@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,50 +96,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
-
-
-def merge_by_key(updates: DataFrame, path: str, keys: list[str], n_buckets: int = 64) -> None:
-    """Upsert ``updates`` (whole new rows per key) into the table at ``path``.
-
-    The table is partitioned by a hash bucket of the key. Only the buckets touched by the updates
-    are read (partition pruning), merged (old rows of updated keys replaced) and rewritten with
-    dynamic partition overwrite; the merged rows are first written to a staging folder of this call
-    (removed afterwards) so the final write never reads the files it replaces. Replaying the same
-    updates leaves the same table.
-    """
-    from pyspark.sql import functions as F
-
-    spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(n_buckets)).cast("int")
-    upd = updates.withColumn("_bucket", bucket).persist()
-    try:
-        if upd.isEmpty():
-            return
-        if exists(spark, path):
-            touched = [r["_bucket"] for r in upd.select("_bucket").distinct().collect()]
-            old = spark.read.parquet(path).where(F.col("_bucket").isin(*touched))
-            new_keys = upd.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-            same = None
-            for k in keys:
-                c = old[k].eqNullSafe(new_keys[f"_k_{k}"])
-                same = c if same is None else same & c
-            merged = old.join(new_keys, same, "left_anti").unionByName(upd, allowMissingColumns=True)
-            staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-            merged.write.parquet(staging)
-            merged = spark.read.parquet(staging)
-        else:
-            merged, staging = upd, None
-        (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(path))
-        if staging:
-            fs, jpath = _fs(spark, staging)
-            fs.delete(jpath, True)
-    finally:
-        upd.unpersist()
-
-
-def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table written by ``merge_by_key``; before its first row it is empty."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("_bucket")

@@ -16,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskspark import schemas
 from riskspark.operators import psi
-from riskspark.sources import sinks
+from riskspark.sources import increments
 from riskspark.streaming.common import file_stream, use_disk_state_store
 
 KEYS = ["model_id", "score_date", "bin"]
+DAY_KEYS = ["model_id", "score_date"]
 COUNTS = "model_id string, score_date date, bin int, n long"
 DAYS = "model_id string, score_date date, n_scores long, psi double, alert string"
 
@@ -62,26 +63,26 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
     psi_path = os.path.join(out_dir, "daily_psi")
     counts = bin_counts(file_stream(spark, source_dir, schemas.RISK_SCORE))
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
+    def upsert(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            sinks.merge_by_key(batch, counts_path, KEYS)
+            increments.merge(batch, counts_path, KEYS, epoch)
             models = [r["model_id"] for r in batch.select("model_id").distinct().collect()]
         finally:
             batch.unpersist()
-        table = sinks.read_merged(spark, counts_path, COUNTS).where(F.col("model_id").isin(*models))
+        table = increments.current(spark, counts_path, KEYS, COUNTS).where(F.col("model_id").isin(*models))
         text = F.concat(F.lit("High PSI value: "), F.format_string("%.4f", F.col("psi")))
         days = daily_psi(table, ref_start, ref_end, first_day).withColumn("alert", F.when(F.col("psi") > schemas.PSI_CRITICAL, text))
-        sinks.merge_by_key(days, psi_path, ["model_id", "score_date"])
+        increments.merge(days, psi_path, DAY_KEYS, epoch)
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_merged(spark, os.path.join(out_dir, "daily_psi"), DAYS).select("model_id", "score_date", "n_scores", "psi")
+    return increments.current(spark, os.path.join(out_dir, "daily_psi"), DAY_KEYS, DAYS).select("model_id", "score_date", "n_scores", "psi")
 
 
 def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Days above the critical threshold by their latest counts; late rows can bring a day back under it."""
-    return sinks.read_merged(spark, os.path.join(out_dir, "daily_psi"), DAYS).where("alert is not null")
+    return increments.current(spark, os.path.join(out_dir, "daily_psi"), DAY_KEYS, DAYS).where("alert is not null")

@@ -3,8 +3,7 @@
 State per loan: payments seen, amount paid, missed payments, worst status by severity, last
 payment date and the status of the latest scheduled payment. Repeated ``payment_id`` deliveries
 are dropped in the streaming state; late rows update their loan whenever they arrive. Updated loan
-rows are merged by ``loan_id`` into the loan-state table, touching only the hash buckets of the
-loans in the micro-batch.
+rows go to the loan-state table as an increment, which holds the loans of the micro-batch only.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskspark import schemas
-from riskspark.sources import sinks
+from riskspark.sources import increments
 from riskspark.streaming.common import file_stream, use_disk_state_store
 
 
@@ -57,14 +56,14 @@ def start(spark: SparkSession, source_dir: str, state_table: str, checkpoint_dir
     use_disk_state_store(spark)
     state = loan_state(file_stream(spark, source_dir, schemas.PAYMENT_HISTORY))
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        sinks.merge_by_key(batch, state_table, ["loan_id"])
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        increments.merge(batch, state_table, ["loan_id"], epoch)
 
     return (state.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def result(spark: SparkSession, state_table: str) -> DataFrame:
-    return sinks.read_merged(spark, state_table, TABLE).select(
+    return increments.current(spark, state_table, ["loan_id"], TABLE).select(
         "loan_id", F.col("n_payments").cast("long"), "total_paid", F.col("n_missed").cast("long"),
         "worst_status", "last_payment_date", "status_on_last")

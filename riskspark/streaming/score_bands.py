@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskspark import schemas
 from riskspark.functions import bands
-from riskspark.sources import sinks
+from riskspark.sources import increments
 from riskspark.streaming.common import file_stream, use_disk_state_store
 
 KEYS = ["model_id", "score_date", "band"]
@@ -36,12 +36,12 @@ def start(spark: SparkSession, source_dir: str, sink_table: str, checkpoint_dir:
     use_disk_state_store(spark)
     counts = band_counts(file_stream(spark, source_dir, schemas.RISK_SCORE))
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        sinks.merge_by_key(batch, sink_table, KEYS)
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        increments.merge(batch, sink_table, KEYS, epoch)
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def result(spark: SparkSession, sink_table: str) -> DataFrame:
-    return sinks.read_merged(spark, sink_table, TABLE).select(*KEYS, F.col("n_scores").cast("long"))
+    return increments.current(spark, sink_table, KEYS, TABLE).select(*KEYS, F.col("n_scores").cast("long"))
