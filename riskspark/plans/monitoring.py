@@ -200,14 +200,15 @@ def alert_columns(df: DataFrame, psi_col: str = "psi", auc_col: str = "auc") ->
     return df.withColumn("alert_status", status).withColumn("alert_message", F.concat_ws("; ", psi_msg, auc_msg))
 
 
-def _production_models(t: Lending) -> DataFrame:
+def production_models(t: Lending) -> DataFrame:
+    """Id and name of every registered model in production."""
     return t.risk_model.where(bands.is_status("status", "Production")).select("model_id", "model_name").distinct()
 
 
 def monitor_periods(t: Lending, first_month: str = frames.MONITOR_FIRST_MONTH, months: int = frames.MONITOR_MONTHS) -> DataFrame:
     """Per production model and calendar month: volume, default rate, AUC, KS, Gini, PSI versus the
     oldest month, mean and median score, alert status and message. Empty months get n_scores 0."""
-    models = _production_models(t)
+    models = production_models(t)
     outcomes = frames.score_outcomes(t, first_month, months).join(models.select("model_id"), "model_id", "left_semi")
     disc = curves.auc_ks(_cum(outcomes, GROUP), GROUP).select(*GROUP, "auc", "ks", "gini")
     stats = _period_stats(outcomes, GROUP)
@@ -442,7 +443,7 @@ def scored_feature_drift(t: Lending, reference: str, current: str) -> DataFrame:
     """
     month = F.col("period_start")
     ref, cur = (F.lit(m).cast("date") for m in (reference, current))
-    scored = frames.score_outcomes(t).where(month.isin(ref, cur)).join(_production_models(t), "model_id", "left_semi").select(
+    scored = frames.score_outcomes(t).where(month.isin(ref, cur)).join(production_models(t), "model_id", "left_semi").select(
         "model_id", "loan_id", (month == ref).cast("int").alias("is_ref"))
     view = portfolio.scoring_features(t).select("loan_id", *SCORED_NUMERIC, *SCORED_TEXT)
     seen, keys = scored.join(view, "loan_id"), ["model_id", "feature"]
@@ -482,7 +483,7 @@ def monitor_look_back(t: Lending, kind: str = "monthly", n: int = 6, as_of: str
     Periods without scores are listed with ``n_scores`` 0.
     """
     per = F.broadcast(frames.periods(t.spark, kind, n, as_of))
-    models = _production_models(t)
+    models = production_models(t)
     scores = frames.unique_scores(t.risk_score.where(
         F.col("probability_of_default").isNotNull() & F.col("loan_id").isNotNull()))
     scores = scores.join(t.loan_account.select("loan_id").distinct(), "loan_id", "left_semi").join(
