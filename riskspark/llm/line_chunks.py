@@ -2,13 +2,14 @@
 
 Lines are grouped into chunks by their content: a rolling hash over the hashes of neighbouring lines
 says where a chunk ends. An inserted line moves only the boundaries near it, so a long passage falls
-into the same chunks in every document, and a few hashes find it again. Its ends, and passages too
-short for a chunk of their own, are found by pairs of neighbouring lines. Of equal ones the first stays.
+into the same chunks in every document. What long chunks leave, such as a passage's ends, is cut again
+into shorter ones, down to two lines. Of chunks with the same bytes the first stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,43 +26,48 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_END, -1)
 
 
-def chunks(text: Column, mean_lines: int = 4) -> Column:
-    """Array of (first, lines, after): the number of a chunk's first line, its lines, and the line below it.
+def split(piece: Column, mean_lines: int) -> Column:
+    """Array of (first, lines, after): a piece of a text cut where the hash over a line and the one below it says so.
 
-    A chunk ends after a line when the hash over the line and the one before it falls on one of
-    ``mean_lines`` values, and at the end of the text.
+    A cut falls on one of ``mean_lines`` hash values. ``first`` numbers a chunk's first line, and ``after`` is
+    the line below the chunk, null at the end of the text.
     """
-    ends_here = lambda hashes, i: F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(mean_lines)) == 0
-    ends = lambda hashes: F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: (i == F.size(hashes)) | ends_here(hashes, i))
-    cut = lambda lines, first, end: F.struct(first.alias("first"), F.slice(lines, first + 1, end - first).alias("lines"), F.get(lines, end).alias("after"))
-    pieces = lambda lines, ends: F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1)), ends, lambda first, end: cut(lines, first, end))
-    return let(lines_of(text), lambda own: let(with_hashes(own, ends), lambda at: pieces(own, at)))
+    hashes = F.transform(F.concat(piece["lines"], F.array(piece["after"])), lambda line: F.xxhash64(line))
+    cut_here = lambda at, i: F.pmod(F.xxhash64(F.get(at, i - 1), F.get(at, i)), F.lit(mean_lines)) == 0
+    size = F.size(piece["lines"])
+    ends = lambda at: F.filter(F.sequence(F.lit(1), size), lambda i: (i == size) | cut_here(at, i))
+    below = lambda end: F.when(end < size, F.get(piece["lines"], end)).otherwise(piece["after"])
+    chunk = lambda start, end: F.struct((piece["first"] + start).alias("first"), F.slice(piece["lines"], start + 1, end - start).alias("lines"), below(end).alias("after"))
+    chunks = lambda ends: F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1)), ends, chunk)
+    return let(hashes, lambda at: let(ends(at), chunks))
 
 
-def with_hashes(lines: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of the lines' hashes."""
-    return let(F.transform(lines, lambda line: F.xxhash64(line)), body)
+def content(chunk: Column) -> Column:
+    """A chunk's lines and the line below it, without the blank lines that follow."""
+    above = F.when(chunk["after"].isNotNull(), chunk["lines"]).otherwise(F.slice(chunk["lines"], 1, F.size(chunk["lines"]) - 1))
+    last = F.coalesce(chunk["after"], F.element_at(chunk["lines"], -1))
+    return F.array_join(F.concat(above, F.array(F.substring_index(last, "\n", 1))), "\n")
 
 
-def pairs(chunk: Column) -> Column:
-    """Digests of each line of a chunk with the line below it; null where the upper one is blank or the last of the text.
+def later_copies(parts: DataFrame, name: str) -> DataFrame:
+    """``parts`` (digest, content, place, n) whose very bytes an earlier place has too.
 
-    Blank lines below the pair do not count, those inside do.
+    Digests only tell which parts are worth comparing. The places of the first ones are written, so that
+    a part with very many copies can be dealt to several tasks when it is compared with its first one.
     """
-    digest = lambda upper, lower: F.when(upper.rlike(r"\S"), F.unhex(F.sha2(F.concat(upper, F.lit("\n"), F.substring_index(lower, "\n", 1)), 256)))
-    return F.transform(chunk["lines"], lambda line, i: digest(line, F.coalesce(F.get(chunk["lines"], i + 1), chunk["after"])))
-
+    repeated = work.saved(parts.groupBy("digest").count().where("count > 1").select("digest"), f"{name}-digests")
+    compared = parts.join(repeated, "digest", "left_semi").select("content", "place", "n")
+    first = compared.groupBy("content").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    first = work.saved(first.select("content", "first"), f"{name}-first")
+    return compared.join(first, "content").where("place != first").select("place.at", F.col("place.line").alias("first"), "n")
 
-def later_copies(parts: DataFrame, name: str) -> DataFrame:
-    """``parts`` (digest, place) whose digest an earlier place has too."""
-    parts = work.saved(parts, name)
-    first = parts.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return parts.join(first, "digest").where("place != first")
 
-
-def remove_repeated(docs: DataFrame, mean_lines: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated(docs: DataFrame, mean_lines: Sequence[int] = (4, 1), digest: Callable[[Column], Column] = F.xxhash64, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_lines, n_removed, text) per row of ``docs``, text without repeated passages.
 
+    Chunks of about ``mean_lines`` lines and the line below them are compared, one scale after the other;
+    what an earlier scale found is not compared again. The scale of one line has all pairs of neighbouring lines.
+
     A line goes when it stands in a passage of two or more lines, not counting blank ones, that was
     there before; blank lines below it go with it. Before means in a row of a smaller id (rows without
     an id come last), then earlier in the files and in the text; so the second of two repeated rows
@@ -69,19 +75,17 @@ def remove_repeated(docs: DataFrame, mean_lines: int = 4, doc_id: str = "doc_id"
     """
     docs, at = work.numbered(docs)
     docs = docs.select(at.alias("at"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    pieces = docs.select("at", "doc_id", F.explode(chunks(F.col("text"), mean_lines)).alias("chunk"))
-    place = lambda line: F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", line.alias("line")).alias("place")
-
-    several = pieces.where((F.size("chunk.lines") > 1) & F.get("chunk.lines", F.lit(0)).rlike(r"\S"))
-    whole = several.select(F.unhex(F.sha2(F.array_join("chunk.lines", "\n"), 256)).alias("digest"), place(F.col("chunk.first")), F.size("chunk.lines").alias("n"))
-    copied = work.saved(later_copies(whole, "chunk-digests").select("place.at", F.col("place.line").alias("first"), "n"), "copied-chunks")
-
-    # Pairs inside a copied chunk are copies as well, so only the others are compared.
-    each = pieces.select("at", "doc_id", "chunk.first", F.size("chunk.lines").alias("n"), F.posexplode(pairs(F.col("chunk"))).alias("i", "digest")).where("digest is not null")
-    inside = F.when(F.col("i") < F.col("n") - 1, F.col("first"))
-    rest = each.select("digest", place(F.col("first") + F.col("i")), "at", inside.alias("first")).join(copied, ["at", "first"], "left_anti").select("digest", "place")
-    paired = later_copies(rest, "pair-digests").select("place.at", F.col("place.line").alias("first"), F.lit(2).alias("n"))
-    gone = copied.unionByName(paired).select("at", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", F.col("chunk.first").alias("line"))
+    pieces = docs.select("at", "doc_id", F.struct(F.lit(0).alias("first"), lines_of(F.col("text")).alias("lines"), F.lit(None).cast("string").alias("after")).alias("chunk"))
+    copied: list[DataFrame] = []
+    for scale, lines in enumerate(mean_lines):
+        pieces = pieces.withColumn("chunk", F.explode(split(F.col("chunk"), lines))).withColumn(f"first_{scale}", F.col("chunk.first"))
+        several = pieces.withColumn("n", F.size("chunk.lines") + F.col("chunk.after").isNotNull().cast("int")).where((F.col("n") > 1) & F.get("chunk.lines", F.lit(0)).rlike(r"\S"))
+        parts = several.withColumn("content", content(F.col("chunk"))).select("at", *[f"first_{s}" for s in range(scale)], digest(F.col("content")).alias("digest"), "content", place.alias("place"), "n")
+        for coarser, found in enumerate(copied):
+            parts = parts.join(found.select("at", F.col("first").alias(f"first_{coarser}")), ["at", f"first_{coarser}"], "left_anti")
+        copied.append(work.saved(later_copies(parts, f"chunks-{lines}"), f"copied-{lines}"))
+    gone = reduce(DataFrame.unionByName, copied).select("at", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
     removed = gone.groupBy("at").agg(F.collect_set("line").alias("removed"))
 
     nothing = F.array().cast("array<int>")
