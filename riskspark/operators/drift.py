@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.operators import curves
+from riskspark.operators import curves, profile
 
 KS_SERIES_TERMS = 100
 
@@ -90,3 +90,34 @@ def categorical_drift(long: DataFrame, is_ref: str = "is_ref", keys: Sequence[st
         F.coalesce(F.sum(term), F.lit(0.0)).alias("chi2"), F.count(F.lit(1)).alias("n_categories"))
     return shares.join(per_feature, list(keys)).select(
         *keys, "category", "ref_pct", "cur_pct", "chi2", F.col("n_categories").cast("long"))
+
+
+def unshared_columns(reference: DataFrame, current: DataFrame) -> tuple[list[str], list[str]]:
+    """Columns that only ``reference`` has, and those that only ``current`` has; names are compared exactly."""
+    return ([c for c in reference.columns if c not in current.columns], [c for c in current.columns if c not in reference.columns])
+
+
+def shared_drift(reference: DataFrame, current: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Drift of every column that two data sets share, one row each.
+
+    Columns that are numbers on both sides get the numeric measures, all others ``chi2`` over their text.
+    A column that holds only nulls on one side has no row.
+    """
+    shared = sorted(set(reference.columns) & set(current.columns) - set(exclude))
+    numbers = set(profile.numeric_columns(reference)) & set(profile.numeric_columns(current))
+    numeric, text = [c for c in shared if c in numbers], [c for c in shared if c not in numbers]
+
+    def both(features: list[str], kind: str) -> DataFrame:
+        if not features:
+            return reference.sparkSession.createDataFrame([], f"is_ref int, feature string, value {kind}")
+        sides = [unpivot(df.withColumn("is_ref", F.lit(ref)), ["is_ref"], features, kind) for df, ref in ((reference, 1), (current, 0))]
+        return sides[0].unionByName(sides[1])
+
+    measures = ["ks_statistic", "p_value", "mean_diff_pct", "std_diff_pct", "cohens_d"]
+    moved = numeric_drift(both(numeric, "double")).select(
+        "feature", F.lit("numeric").alias("kind"), F.col("n_ref").cast("long").alias("n_reference"), F.col("n_cur").cast("long").alias("n_current"),
+        *measures, F.lit(None).cast("double").alias("chi2"))
+    values = both(text, "string")
+    sizes = values.groupBy("feature").agg(F.count_if(F.col("is_ref") == 1).alias("n_reference"), F.count_if(F.col("is_ref") == 0).alias("n_current"))
+    changed = categorical_drift(values).select("feature", "chi2").distinct().join(sizes.where("n_reference > 0 AND n_current > 0"), "feature")
+    return moved.unionByName(changed.select("feature", F.lit("text").alias("kind"), "n_reference", "n_current", *[F.lit(None).cast("double").alias(m) for m in measures], "chi2"))

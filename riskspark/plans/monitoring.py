@@ -430,6 +430,13 @@ def drift_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift.categorical_drift(long)
 
 
+def training_scoring_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift between the applications that models are prepared on and the active loans that they score."""
+    t = Lending(spark, base_dir)
+    active = portfolio.scoring_features(t.replacing(loan_account=t.loan_account.where(frames.is_active())))
+    return drift.shared_drift(frames.frame_a(t), active.select(*portfolio.SCORING_FEATURE_VIEW_COLUMNS), exclude=["customer_id", "application_id"])
+
+
 #: Inputs of the models whose drift raises alerts.
 SCORED_NUMERIC = ["age", "employment_length_years", "annual_income", "loan_amount", "term_months", "interest_rate",
                   "credit_score", "delinquent_accounts", "credit_utilization"]
