@@ -20,6 +20,9 @@ from riskspark.llm.work import let
 #: Line feeds before a line that is not blank: blank lines belong to the line above them.
 LINE_END = r"\n(?=[^\S\n]*\S)"
 
+#: Bits that remember which digests repeat.
+SLOTS = 2**27
+
 
 def lines_of(text: Column) -> Column:
     """Lines that joined by line feeds give the text again, each with the blank lines below it; null counts as empty."""
@@ -49,6 +52,19 @@ def content(chunk: Column) -> Column:
     return F.array_join(F.concat(above, F.array(F.substring_index(last, "\n", 1))), "\n")
 
 
+def maybe_in(parts: DataFrame, digests: DataFrame) -> DataFrame:
+    """``parts`` whose digest may be among ``digests``: all that are, and few others while these are far fewer than ``SLOTS``.
+
+    Every digest sets one of ``SLOTS`` bits, 16 MB in all, which each task gets to drop most parts before they are shuffled.
+    """
+    slot = F.pmod("digest", F.lit(SLOTS)) + 1
+    bits = digests.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substr("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = parts.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
+    return marked.where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0).drop("bucket", "bits")
+
+
 def later_copies(parts: DataFrame, name: str) -> DataFrame:
     """``parts`` (digest, content, place, n) whose very bytes an earlier place has too.
 
@@ -56,7 +72,7 @@ def later_copies(parts: DataFrame, name: str) -> DataFrame:
     a part with very many copies can be dealt to several tasks when it is compared with its first one.
     """
     repeated = work.saved(parts.groupBy("digest").count().where("count > 1").select("digest"), f"{name}-digests")
-    compared = parts.join(repeated, "digest", "left_semi").select("content", "place", "n")
+    compared = work.saved(maybe_in(parts, repeated).select("content", "place", "n"), f"{name}-compared")
     first = compared.groupBy("content").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     first = work.saved(first.select("content", "first"), f"{name}-first")
     return compared.join(first, "content").where("place != first").select("place.at", F.col("place.line").alias("first"), "n")
