@@ -8,7 +8,7 @@ from lending_tables import data_dir
 from pyspark.sql import functions as F
 
 from riskspark import schemas
-from riskspark.operators import ranks
+from riskspark.operators import curves, ranks
 from riskspark.plans import features, monitoring, quality
 from riskspark.sources import monitoring_json
 from riskspark.streaming import daily_psi
@@ -81,3 +81,9 @@ def test_daily_psi_starts_with_reference_days_only(spark, small, tmp_path):
     wanted = {(r.model_id, r.score_date): r.psi for r in batch.collect()}
     assert found.keys() == wanted.keys() and all(abs(found[k] - wanted[k]) < 1e-9 for k in found)
     assert daily_psi.alerts(spark, out).count() == sum(p > schemas.PSI_CRITICAL for p in wanted.values())
+
+
+def test_running_sums_broadcast_no_scores(spark):
+    counts = spark.createDataFrame([("m", 0.1, 1, 2), ("m", 0.2, 3, 4)], "model string, score double, n_pos long, n_neg long")
+    plan = curves.cumulate_by_range(counts, ["model"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
