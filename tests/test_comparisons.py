@@ -7,7 +7,7 @@ import pytest
 from lending_tables import duck
 from pyspark.sql import Row
 
-from riskspark.operators import drift
+from riskspark.operators import drift, keys
 from riskspark.plans import monitoring, points
 
 
@@ -50,3 +50,11 @@ def test_stored_reasons_fit_the_points(spark, odd):
     assert len(rows) and (rows["points_lost"] > 0).all() and rows["reason_rank"].between(1, 4).all()
     ordered = rows.groupby(["model_id", "loan_id"])
     assert (ordered["points_lost"].diff().dropna() <= 0).all() and (ordered.cumcount() + 1 == rows["reason_rank"]).all()
+
+
+def test_only_likely_keys_are_tried_on_all_rows(spark, monkeypatch):
+    df = spark.createDataFrame([(i, i % 3, i // 3, 1) for i in range(30)], "id int, a int, b int, c int")
+    tried, agreements = [], keys.agreements
+    monkeypatch.setattr(keys, "agreements", lambda rows, guesses: tried.extend(guesses if rows is df else []) or agreements(rows, guesses))
+    assert keys.candidate_keys(df) == [["id"], ["a", "b"]]
+    assert set(tried) == {frozenset({"id"}), frozenset({"a", "b"})}
