@@ -31,7 +31,7 @@ KIND[list(b" \t")] = SPACE
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = END
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
-#: Windows are remembered by one of so many bits. More windows than bits only let more candidates through.
+#: Most windows that are not frequent are told by one of so many bits.
 BITS = 1 << 26
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -114,26 +114,45 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return by_language(docs, find, "phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def bits_of(keys: DataFrame) -> np.ndarray:
-    """The hashes ``key`` of a frame of any size as one array of BITS bits."""
-    place = F.col("key").bitwiseAND(F.lit(BITS - 1))
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    rows = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bits = np.zeros(BITS // 64, dtype=np.int64)
-    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return bits
+@dataclass(frozen=True)
+class Frequent:
+    """Sorted hashes of frequent windows, and bits that spare most other windows the search among them."""
+
+    keys: np.ndarray
+    bits: np.ndarray
 
+    @classmethod
+    def of(cls, keys: DataFrame) -> Frequent:
+        """The hashes ``key`` of a frame. Frequent windows are few: a corpus has at most one in ``min_count`` of its words per size."""
+        found = np.unique(keys.select("key").toArrow()["key"].to_numpy().view(np.uint64))
+        marks = np.zeros(BITS, dtype=bool)
+        marks[found & np.uint64(BITS - 1)] = True
+        return cls(found, np.packbits(marks, bitorder="little"))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The place of every hash among the frequent ones, -1 for others."""
+        slots, places = keys & np.uint64(8 * len(self.bits) - 1), np.full(len(keys), -1)
+        maybe = np.flatnonzero(self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
+        at = np.searchsorted(self.keys, keys[maybe])
+        same = self.keys[np.minimum(at, len(self.keys) - 1)] == keys[maybe] if len(maybe) else np.empty(0, dtype=bool)
+        places[maybe[same]] = at[same]
+        return places
+
+
+def frequent_words(words: DataFrame, min_count: int) -> Frequent:
+    """Words of ``words`` (lang, phrase, n) that occur ``min_count`` times or more."""
+
+    def find(lang: str, t: Tokens) -> Iterator[dict]:
+        yield {"key": possible(t, lang, hashes(t.word), 1)[1].view(np.int64)}
 
-def has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    keys = keys & np.uint64(BITS - 1)
-    return (bits[keys >> np.uint64(6)].view(np.uint64) >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return Frequent.of(by_language(words.where(F.col("n") >= min_count).select("lang", F.col("phrase").alias("text")), find, "key long"))
 
 
-def frequent_bits(docs: DataFrame, min_count: int, sizes: Sequence[int], part: int = 0, known: np.ndarray | None = None) -> np.ndarray:
-    """Bits of all windows of ``sizes`` words that occur ``min_count`` times or more.
+def frequent_windows(docs: DataFrame, min_count: int, sizes: Sequence[int], part: int, known: Frequent) -> Frequent:
+    """Windows of ``sizes`` words that occur ``min_count`` times or more.
 
-    Only windows are counted whose parts of ``part`` words all have their bit in ``known``. Windows
-    that share a hash are counted together, so no frequent one is ever missed.
+    Only windows are counted whose parts of ``part`` words are all in ``known``. Windows that share a
+    hash are counted together, so no frequent one is ever missed.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -145,40 +164,45 @@ def frequent_bits(docs: DataFrame, min_count: int, sizes: Sequence[int], part: i
             yield {"key": keys.view(np.int64), "n": n}
 
     counts = by_language(docs, find, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return bits_of(counts.where(F.col("n") >= min_count))
+    return Frequent.of(counts.where(F.col("n") >= min_count))
 
 
-def possible(t: Tokens, lang: str, codes: np.ndarray, size: int, part: int, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def possible(t: Tokens, lang: str, codes: np.ndarray, size: int, part: int = 0, known: Frequent | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``size`` words, with their hashes, whose parts of ``part`` words are all known."""
     salt = hashes(pa.array([lang], pa.large_string())) if lang else np.zeros(1, dtype=np.uint64)
     at, keys = windows(t, codes, size)
     if part:
         inner, inner_keys = windows(t, codes, part)
         live = np.zeros(len(codes) + 1, dtype=bool)
-        live[inner] = has_bit(known, inner_keys ^ salt)
+        live[inner] = known.places(inner_keys ^ salt) >= 0
         keep = reduce(np.logical_and, (live[at + j] for j in range(size - part + 1)))
         at, keys = at[keep], keys[keep]
     return at, keys ^ salt
 
 
-def candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
+def candidates(docs: DataFrame, words: DataFrame, min_count: int, longest: int) -> DataFrame:
     """All phrases of 2 to ``longest`` words that can occur ``min_count`` times: (lang, phrase).
 
-    First single words, then pairs of frequent words, then longer windows of frequent pairs.
+    From the counts ``words`` (lang, phrase, n) of single words come pairs of frequent words, then longer
+    windows of frequent pairs. A task names each phrase once.
     """
     sc = docs.sparkSession.sparkContext
-    words = frequent_bits(docs, min_count, [1])
-    pairs = frequent_bits(docs, min_count, [2], 1, words)
-    longer = frequent_bits(docs, min_count, range(3, longest + 1), 2, pairs)
-    shared, space = sc.broadcast((words, pairs, longer)), pa.scalar(" ", pa.large_string())
+    single = frequent_words(words, min_count)
+    pairs = frequent_windows(docs, min_count, [2], 1, single)
+    longer = frequent_windows(docs, min_count, range(3, longest + 1), 2, pairs)
+    shared, space = sc.broadcast((single, pairs, longer)), pa.scalar(" ", pa.large_string())
+    named: dict[bool, np.ndarray] = {}  # Every task starts with its own empty copy.
 
     def find(lang: str, t: Tokens) -> Iterator[dict]:
-        codes, (words, pairs, longer) = hashes(t.word), shared.value
+        codes, (single, pairs, longer) = hashes(t.word), shared.value
         for size in range(2, longest + 1):
-            at, keys = possible(t, lang, codes, size, *((1, words) if size == 2 else (2, pairs)))
-            frequent = has_bit(pairs if size == 2 else longer, keys)
-            _, once = np.unique(keys[frequent], return_index=True)
-            at = at[frequent][once]
+            at, keys = possible(t, lang, codes, size, *((1, single) if size == 2 else (2, pairs)))
+            frequent = pairs if size == 2 else longer
+            done = named.setdefault(size == 2, np.zeros(len(frequent.keys) + 1, dtype=bool))
+            done[-1] = True
+            places, once = np.unique(frequent.places(keys), return_index=True)
+            at = at[once[~done[places]]]
+            done[places] = True
             yield {"phrase": pc.binary_join_element_wise(*(t.word.take(pa.array(at + j)) for j in range(size)), space).cast(pa.string())}
 
     return by_language(docs, find, "phrase string").distinct()
@@ -200,16 +224,18 @@ class Trie:
     phrases: pa.Array
 
     @classmethod
-    def of(cls, langs: Sequence[str], phrases: Sequence[str]) -> Trie:
+    def of(cls, langs: Sequence[str] | pa.Array, phrases: Sequence[str] | pa.Array) -> Trie:
         """The trie of phrases, each given with its language; no phrase twice."""
-        split = [p.split(" ") for p in phrases]
-        words = sorted({w for p in split for w in p})
-        number = {w: i for i, w in enumerate(words, 1)}
-        symbols = {lang: i for i, lang in enumerate(sorted(set(langs)), len(words) + 1)}
-        paths = np.zeros((len(split), 2 + max(map(len, split), default=0)), dtype=np.int64)
-        for row, lang, p in zip(paths, langs, split):
-            row[: len(p) + 1] = [symbols[lang], *(number[w] for w in p)]
-        return cls(pa.array(words, pa.large_string()), symbols, *grow(paths, len(words) + len(symbols) + 1), pa.array(phrases, pa.string()))
+        langs, phrases = pa.array(langs, pa.string()), pa.array(phrases, pa.string())
+        split = pc.split_pattern(phrases.cast(pa.large_string()), " ")
+        each, size = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+        words = pc.unique(each)
+        symbols = {lang: i for i, lang in enumerate(pc.unique(langs).to_pylist(), len(words) + 1)}
+        paths = np.zeros((len(phrases), 2 + size.max(initial=0)), dtype=np.int64)
+        paths[:, 0] = pc.index_in(langs, pc.unique(langs)).to_numpy(zero_copy_only=False) + len(words) + 1
+        row = np.repeat(np.arange(len(phrases)), size)
+        paths[row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + 1] = pc.index_in(each, words).to_numpy(zero_copy_only=False) + 1
+        return cls(words, symbols, *grow(paths, len(words) + len(symbols) + 1), phrases)
 
     def count(self, lang: str, t: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the phrases that occur in texts of a language, and how often."""
@@ -259,7 +285,8 @@ def grow(paths: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.nd
         state[row] = slot[member]
         ended = row[paths[row, level + 1] == 0]
         ends[state[ended]] = ended
-    return base, check, ends
+    used = min(int(base.max()) + symbols + 1, len(check))
+    return tuple(column[:used].astype(np.int32) for column in (base, check, ends))
 
 
 def fitting(check: np.ndarray, symbols: np.ndarray, begin: int, block: int = 4096) -> int:
@@ -273,7 +300,7 @@ def fitting(check: np.ndarray, symbols: np.ndarray, begin: int, block: int = 409
     raise ValueError("no room left in the arrays of the trie")
 
 
-def phrase_counts(docs: DataFrame, found: DataFrame, phrases_per_trie: int = 500_000) -> DataFrame:
+def phrase_counts(docs: DataFrame, found: DataFrame, phrases_per_trie: int = 4_000_000) -> DataFrame:
     """How often each phrase of ``found`` (lang, phrase) occurs: (lang, phrase, n).
 
     A trie holds about ``phrases_per_trie`` phrases, so its size does not grow with the corpus. More
@@ -283,8 +310,8 @@ def phrase_counts(docs: DataFrame, found: DataFrame, phrases_per_trie: int = 500
     found = work.saved(found, "candidates")
     tries, counts = found.count() // phrases_per_trie + 1, []
     for k in range(tries):
-        part = found.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == k).toPandas()
-        shared = sc.broadcast(Trie.of(part["lang"].to_list(), part["phrase"].to_list()))
+        part = found.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == k).toArrow().combine_chunks()
+        shared = sc.broadcast(Trie.of(*(part[c].combine_chunks() for c in ("lang", "phrase"))))
 
         def find(lang: str, t: Tokens) -> Iterator[dict]:
             which, n = shared.value.count(lang, t)
@@ -335,7 +362,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     """
     docs = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
     words = work.saved(word_counts(docs), "words")
-    phrases = phrase_counts(docs, candidates(docs, min_count, longest)).where(F.col("n") >= min_count)
+    phrases = phrase_counts(docs, candidates(docs, words, min_count, longest)).where(F.col("n") >= min_count)
     found = scored(words, phrases).join(without_parts(phrases).select("lang", "phrase"), ["lang", "phrase"])
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
     best = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))

@@ -60,6 +60,14 @@ def test_collocations_of_nothing(spark):
     assert collocations.collocations(docs(spark, [(t, "en", None) for t in ODD])).count() == 0
 
 
+def test_only_frequent_phrases_are_candidates(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "BITS", 8)
+    rows = [(f"a b c. x{i} a y{i} b c", "en", None) for i in range(200)]
+    texts = docs(spark, rows).select("lang", "text")
+    found = collocations.candidates(texts, collocations.word_counts(texts), 150, 5)
+    assert sorted(r["phrase"] for r in found.collect()) == ["a b", "a b c", "b c"]
+
+
 def test_trie_finds_all_phrases():
     rng = np.random.default_rng(1)
     phrases = sorted({" ".join(rng.choice(list("abcdefghijklmnop"), size=rng.integers(2, 5))) for _ in range(3000)})
