@@ -65,14 +65,15 @@ def maybe_in(parts: DataFrame, digests: DataFrame) -> DataFrame:
     return marked.where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0).drop("bucket", "bits")
 
 
-def later_copies(parts: DataFrame, name: str) -> DataFrame:
-    """``parts`` (digest, content, place, n) whose very bytes an earlier place has too.
+def later_copies(parts: DataFrame, name: str, unseen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``parts`` (digest, content, place, n) that ``unseen`` leaves and whose very bytes an earlier place has too.
 
-    Digests only tell which parts are worth comparing. The places of the first ones are written, so that
-    a part with very many copies can be dealt to several tasks when it is compared with its first one.
+    Digests only tell which parts are worth comparing, and no other part's text is shuffled. The places of
+    the first ones are written, so that a part with very many copies can be dealt to several tasks when it
+    is compared with its first one.
     """
-    repeated = work.saved(parts.groupBy("digest").count().where("count > 1").select("digest"), f"{name}-digests")
-    compared = work.saved(maybe_in(parts, repeated).select("content", "place", "n"), f"{name}-compared")
+    repeated = work.saved(unseen(parts.drop("content", "place", "n")).groupBy("digest").count().where("count > 1").select("digest"), f"{name}-digests")
+    compared = work.saved(unseen(maybe_in(parts, repeated)).select("content", "place", "n"), f"{name}-compared")
     first = compared.groupBy("content").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     first = work.saved(first.select("content", "first"), f"{name}-first")
     return compared.join(first, "content").where("place != first").select("place.at", F.col("place.line").alias("first"), "n")
@@ -94,20 +95,26 @@ def remove_repeated(docs: DataFrame, mean_lines: Sequence[int] = (4, 1), digest:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at", F.col("chunk.first").alias("line"))
     pieces = docs.select("at", "doc_id", F.struct(F.lit(0).alias("first"), lines_of(F.col("text")).alias("lines"), F.lit(None).cast("string").alias("after")).alias("chunk"))
     copied: list[DataFrame] = []
+
+    def unseen(parts: DataFrame) -> DataFrame:
+        # An anti join would be moved before the step that drops most parts, and shuffle the text of all.
+        for coarser, found in enumerate(copied):
+            seen = found.select("at", F.col("first").alias(f"first_{coarser}"), F.lit(True).alias("seen"))
+            parts = parts.join(seen.hint("merge"), ["at", f"first_{coarser}"], "left").where("seen is null").drop("seen")
+        return parts
+
     for scale, lines in enumerate(mean_lines):
         pieces = pieces.withColumn("chunk", F.explode(split(F.col("chunk"), lines))).withColumn(f"first_{scale}", F.col("chunk.first"))
         several = pieces.withColumn("n", F.size("chunk.lines") + F.col("chunk.after").isNotNull().cast("int")).where((F.col("n") > 1) & F.get("chunk.lines", F.lit(0)).rlike(r"\S"))
         parts = several.withColumn("content", content(F.col("chunk"))).select("at", *[f"first_{s}" for s in range(scale)], digest(F.col("content")).alias("digest"), "content", place.alias("place"), "n")
-        for coarser, found in enumerate(copied):
-            parts = parts.join(found.select("at", F.col("first").alias(f"first_{coarser}")), ["at", f"first_{coarser}"], "left_anti")
-        copied.append(work.saved(later_copies(parts, f"chunks-{lines}"), f"copied-{lines}"))
+        copied.append(work.saved(later_copies(parts, f"chunks-{lines}", unseen), f"copied-{lines}"))
     gone = reduce(DataFrame.unionByName, copied).select("at", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
     removed = gone.groupBy("at").agg(F.collect_set("line").alias("removed"))
 
     nothing = F.array().cast("array<int>")
     stays = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("removed", nothing)), lambda i: F.get(lines, i))
     count = lambda value: F.length(value) - F.length(F.replace(value, F.lit("\n"), F.lit(""))) + 1
-    own = docs.join(removed, "at", "left").select("doc_id", count(F.coalesce("text", F.lit(""))).alias("n_lines"), let(lines_of(F.col("text")), stays).alias("kept"))
+    own = docs.join(removed.hint("merge"), "at", "left").select("doc_id", count(F.coalesce("text", F.lit(""))).alias("n_lines"), let(lines_of(F.col("text")), stays).alias("kept"))
     own = own.select("doc_id", "n_lines", F.size("kept").alias("some"), F.array_join("kept", "\n").alias("text"))
     return own.select("doc_id", "n_lines", (F.col("n_lines") - F.when(F.col("some") > 0, count(F.col("text"))).otherwise(0)).alias("n_removed"), "text")
 
