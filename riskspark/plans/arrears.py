@@ -40,15 +40,24 @@ WHERE month_end BETWEEN DATE '2023-01-31' AND DATE '2024-12-31' AND month_end >=
 
 MONEY = "decimal(20,2)"
 
+#: Payments for each task, so that a larger ledger takes more tasks and not more memory in each.
+PAYMENTS_PER_TASK = 100_000
 
-def ageing(payments: DataFrame, last_month: str = frames.AS_OF) -> DataFrame:
+
+def tasks_for(payments: DataFrame) -> int:
+    return max(payments.sparkSession.sparkContext.defaultParallelism, payments.count() // PAYMENTS_PER_TASK)
+
+
+def ageing(payments: DataFrame, last_month: str = frames.AS_OF, tasks: int | None = None) -> DataFrame:
     """Per loan and month end up to ``last_month``: money due and paid so far, and since when it is in arrears.
 
     Money covers the oldest instalments first, so a loan is in arrears since the first day by which more
     had fallen due than was paid. The ledger is summed by day before a loan's days are put in order, so
     a loan brings as many rows as it has days, however many payments it has.
     """
-    p = latest.drop_repeats(payments.select("payment_id", "loan_id", "scheduled_date", "scheduled_amount", "payment_date", "payment_amount"), "payment_id")
+    tasks = tasks or tasks_for(payments)
+    p = payments.select("payment_id", "loan_id", "scheduled_date", "scheduled_amount", "payment_date", "payment_amount")
+    p = latest.drop_repeats(p.repartition(tasks, "payment_id"), "payment_id")
     side = lambda day, due, paid: F.struct(F.col(day).alias("day"), due.cast(MONEY).alias("due"), paid.cast(MONEY).alias("paid"))
     sides = F.array(side("scheduled_date", F.col("scheduled_amount"), F.lit(0)), side("payment_date", F.lit(0), F.col("payment_amount")))
     months = F.sequence(F.trunc(F.min("scheduled_date"), "month"), F.trunc(F.lit(last_month).cast("date"), "month"), F.expr("INTERVAL 1 MONTH"))
@@ -56,7 +65,8 @@ def ageing(payments: DataFrame, last_month: str = frames.AS_OF) -> DataFrame:
     ends = started.select("loan_id", F.explode("months").alias("month")).select("loan_id", F.last_day("month").alias("day"), F.lit(0).cast(MONEY).alias("due"), F.lit(0).cast(MONEY).alias("paid"), F.lit(True).alias("is_end"))
 
     moved = p.select("loan_id", F.inline(sides)).where("day IS NOT NULL").withColumn("is_end", F.lit(False)).unionByName(ends)
-    days = moved.groupBy("loan_id", "day").agg(F.sum("due").alias("due"), F.sum("paid").alias("paid"), F.max("is_end").alias("is_end"))
+    days = moved.repartition(tasks, "loan_id", "day").groupBy("loan_id", "day").agg(F.sum("due").alias("due"), F.sum("paid").alias("paid"), F.max("is_end").alias("is_end"))
+    days = days.repartition(tasks, "loan_id")
     so_far = Window.partitionBy("loan_id").orderBy("day")
     total = days.select("loan_id", "day", "is_end", F.sum("due").over(so_far).cast(MONEY).alias("amount_due"), F.sum("paid").over(so_far).cast(MONEY).alias("amount_paid"))
 

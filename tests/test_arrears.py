@@ -27,3 +27,10 @@ def test_training_set_equals_sql_and_grows_by_months(spark, small, tmp_path):
     arrears.behaviour_training_set(spark, small, "2023-01-31", "2024-11-30", folder)
     found = arrears.behaviour_training_set(spark, small, "2024-12-31", "2024-12-31", folder)
     assert_same_rows(found, duck(small, arrears.BEHAVIOUR_TRAINING_SET_SQL), ["loan_id", "month_end"])
+
+
+def test_larger_ledgers_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(arrears, "PAYMENTS_PER_TASK", 1)
+    ledger = spark.range(20).selectExpr("string(id) AS payment_id", "string(id) AS loan_id", "DATE '2025-01-10' AS scheduled_date", "100 AS scheduled_amount",
+                                        "DATE '2025-02-20' AS payment_date", "100 AS payment_amount")
+    assert arrears.ageing(ledger).rdd.getNumPartitions() == 20
