@@ -91,7 +91,8 @@ def behaviour_rows(t: Lending, first: str, last: str, horizon: int = 180) -> Dat
     """Running loans without a default at each month end from ``first`` to ``last``, and whether one follows
     within ``horizon`` days. Everything but that label was known at the month end."""
     half_year = Window.partitionBy("loan_id").orderBy("month_end").rowsBetween(-5, 0)
-    aged = ageing(t.payment_history, last).withColumn("worst_days_past_due", F.max("days_past_due").over(half_year))
+    tasks = tasks_for(t.payment_history)
+    aged = ageing(t.payment_history, last, tasks).withColumn("worst_days_past_due", F.max("days_past_due").over(half_year))
     aged = aged.where(F.col("month_end").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     bad = t.loan_delinquency.where("days_past_due >= 90").groupBy("loan_id").agg(F.min("start_date").alias("first_default"))
     loans = t.loan_account.select("loan_id", "customer_id", "origination_date", "maturity_date").join(bad, "loan_id", "left")
@@ -102,7 +103,7 @@ def behaviour_rows(t: Lending, first: str, last: str, horizon: int = 180) -> Dat
         (months("month_end") - months("origination_date")).alias("months_on_book"),
         F.coalesce((F.datediff("first_default", "month_end") <= horizon).cast("int"), F.lit(0)).alias("defaulted"))
     reports = t.credit_bureau_data.select("customer_id", "report_id", "report_date", "credit_score")
-    return latest.asof_latest(rows, reports, "customer_id", "month_end", "report_date", "report_id").select(
+    return latest.asof_latest(rows, reports, "customer_id", "month_end", "report_date", "report_id", tasks=tasks).select(
         "loan_id", "month_end", "days_past_due", "amount_past_due", "worst_days_past_due", "months_on_book", "credit_score", "defaulted")
 
 
