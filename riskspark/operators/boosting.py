@@ -3,7 +3,8 @@
 Every feature is cut at quantiles once, so a row is a few small bin numbers. One pass over the rows per
 level of a tree adds up the first and second derivatives of the log loss by node, feature and bin: in
 each task first, then over all tasks. The driver sees these sums only, whose number does not depend on
-that of the rows, and picks the splits.
+that of the rows, and picks the splits. The rows are stored in blocks, a few arrays each, because every
+pass reads them anew.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from riskspark.operators import curves
 from riskspark.session import run_dir
 
+BLOCK = "bins binary, label binary, margin binary"
+
 #: Trees that a pass applies to the rows anew before their margins are written down.
 TREES_PER_WRITE = 10
 
@@ -43,10 +46,11 @@ class Tree:
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """Number of the leaf that each row of ``bins`` falls into."""
-        node = np.zeros(len(bins), dtype=int)
-        while len(rows := np.flatnonzero(self.feature[node] >= 0)):
-            at = node[rows]
-            node[rows] = 2 * at + 1 + (bins[rows, self.feature[at]] > self.cut[at])
+        node, row, by_feature = np.zeros(len(bins), dtype=int), np.arange(len(bins)), bins.T.ravel()
+        for _ in range((len(self.feature) + 1).bit_length() - 2):
+            feature = self.feature.take(node)
+            below = 2 * node + 1 + (by_feature.take(np.maximum(feature, 0) * len(bins) + row) > self.cut.take(node))
+            node = np.where(feature >= 0, below, node)
         return node
 
 
@@ -67,6 +71,10 @@ class Model:
         steps = [t.value[t.leaves(bins)] for t in self.trees]
         return self.start + np.cumsum(np.stack([np.zeros(len(bins)), *steps], axis=1), axis=1)
 
+    def moved(self, bins: np.ndarray, margin: np.ndarray) -> np.ndarray:
+        """``margin`` after the steps of all trees."""
+        return sum((t.value[t.leaves(bins)] for t in self.trees), margin)
+
     def predicted(self, features: Column) -> Column:
         """Probability of the label for an array of features."""
 
@@ -103,27 +111,29 @@ def best_split(grad: np.ndarray, curv: np.ndarray, min_curvature: float = 1.0) -
 def sums_by_bin(rows: DataFrame, model: Model, done: int, tree: Tree, level: int, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Sums of both derivatives for the nodes of a level, by node, feature and bin.
 
-    ``rows``: bins, label and margin, the log-odds after the first ``done`` trees.
+    ``rows``: blocks of bins, labels and margins, the log-odds after the first ``done`` trees.
     """
     first, nodes, width = 2**level - 1, 2**level, len(model.edges)
     later = Model(model.edges, 0.0, model.trees[done:])
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, nodes * width * n_bins))
-        for batch in batches:
-            bins = np.frombuffer(b"".join(batch["bins"]), dtype=np.uint8).reshape(-1, width)
-            p = probability(batch["margin"].to_numpy() + later.margins(bins)[:, -1])
+        sums = np.zeros((2, nodes, width, n_bins))
+        for bins, label, margin in unpacked(batches, width):
+            p = probability(later.moved(bins, margin))
             node = tree.leaves(bins) - first
-            cells = (node[:, None] * width + np.arange(width)) * n_bins + bins
-            live = node >= 0
-            for total, weight in zip(sums, (p - batch["label"].to_numpy(), p * (1 - p))):
-                total += np.bincount(cells[live].ravel(), np.repeat(weight[live], width), minlength=len(total))
+            live = np.flatnonzero(node >= 0)
+            begin, weights = node[live] * n_bins, ((p - label)[live], (p * (1 - p))[live])
+            for feature in range(width):
+                cells = begin + bins[live, feature]
+                for total, weight in zip(sums, weights):
+                    total[:, feature] += np.bincount(cells, weight, minlength=nodes * n_bins).reshape(nodes, n_bins)
+        sums = sums.reshape(2, -1)
         cell = np.flatnonzero(sums[1])
         yield pd.DataFrame({"cell": cell, "g": sums[0][cell], "h": sums[1][cell]})
 
-    found = rows.mapInPandas(add_up, "cell long, g double, h double").groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toPandas()
+    found = rows.mapInPandas(add_up, "cell long, g double, h double").groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toArrow()
     sums = np.zeros((2, nodes * width * n_bins))
-    sums[:, found["cell"].to_numpy(int)] = found[["g", "h"]].to_numpy().T
+    sums[:, found["cell"].to_numpy()] = found["g"].to_numpy(), found["h"].to_numpy()
     return tuple(sums.reshape(2, nodes, width, n_bins))
 
 
@@ -158,11 +168,7 @@ def fit(rows: DataFrame, trees: int = 100, depth: int = 6, step: float = 0.3, cu
     rate = min(max(found["rate"], 1e-6), 1 - 1e-6)
     model = Model([np.unique(found[f"q{i}"]) for i in range(width)], float(np.log(rate / (1 - rate))), [])
 
-    @F.pandas_udf("binary")
-    def binned(features: pd.Series) -> pd.Series:
-        return pd.Series([r.tobytes() for r in model.binned(np.stack(features))] if len(features) else [], dtype=object)
-
-    kept = written(rows.select(binned("features").alias("bins"), F.col("label").cast("double").alias("label"), F.lit(model.start).alias("margin")))
+    kept = written(packed(rows, model))
     done = 0
     for _ in range(trees):
         model.trees.append(grow_tree(kept, model, done, depth, step, cuts + 1))
@@ -171,14 +177,36 @@ def fit(rows: DataFrame, trees: int = 100, depth: int = 6, step: float = 0.3, cu
     return model
 
 
+def packed(rows: DataFrame, model: Model) -> DataFrame:
+    """``rows`` in blocks: the bins feature by feature, the labels, and the common start as margins."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield block(model.binned(np.stack(batch["features"])), batch["label"].to_numpy(float), np.full(len(batch), model.start))
+
+    return rows.select("features", F.col("label").cast("double").alias("label")).mapInPandas(pack, BLOCK)
+
+
+def block(bins: np.ndarray, label: np.ndarray, margin: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"bins": [bins.T.tobytes()], "label": [label.tobytes()], "margin": [margin.tobytes()]})
+
+
+def unpacked(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bins (a row each), labels and margins of every block."""
+    for batch in batches:
+        for bins, label, margin in batch.itertuples(index=False):
+            yield np.frombuffer(bins, dtype=np.uint8).reshape(width, -1).T, np.frombuffer(label), np.frombuffer(margin)
+
+
 def moved_on(rows: DataFrame, later: Model) -> DataFrame:
     """``rows`` with the steps of further trees added to their margins."""
 
-    @F.pandas_udf("double")
-    def moved(bins: pd.Series, margin: pd.Series) -> pd.Series:
-        return margin + later.margins(np.frombuffer(b"".join(bins), dtype=np.uint8).reshape(len(bins), -1))[:, -1] if len(bins) else margin
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for bins, label, margin in unpacked(batches, len(later.edges)):
+            yield block(bins, label, later.moved(bins, margin))
 
-    return rows.withColumn("margin", moved("bins", "margin"))
+    return rows.mapInPandas(move, BLOCK)
 
 
 def written(rows: DataFrame) -> DataFrame:
@@ -187,20 +215,36 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def learning_curve(model: Model, rows: DataFrame) -> DataFrame:
-    """Mean log loss and AUC after every tree: (part, tree, logloss, auc), per value of ``part`` of the rows."""
+def learning_curve(model: Model, rows: DataFrame, ranked: str | None = None) -> DataFrame:
+    """Mean log loss and AUC after every tree: (part, tree, logloss, auc), per value of ``part`` of the rows.
 
-    def staged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    The loss is added up where the rows are. An AUC needs all of a part's predictions in order, after every
+    tree; if only that of one part is wanted, name it in ``ranked``, and the others are null.
+    """
+    labelled = rows.select("part", F.col("label").cast("double").alias("label"), "features")
+
+    def stages(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 some = batch.iloc[begin : begin + 1000]
-                p = probability(model.margins(model.binned(np.stack(some["features"])))[:, 1:])
-                n = p.shape[1]
-                yield pd.DataFrame({"part": np.repeat(some["part"].to_numpy(), n), "label": np.repeat(some["label"].to_numpy(), n),
-                                    "tree": np.tile(np.arange(1, n + 1), len(some)), "p": p.ravel()})
+                yield some, model.margins(model.binned(np.stack(some["features"])))[:, 1:]
+
+    def losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some, margins in stages(batches):
+            loss = pd.DataFrame(np.logaddexp(0, margins) - some["label"].to_numpy()[:, None] * margins)
+            sums = loss.groupby(some["part"].to_numpy()).sum()
+            n = some.groupby("part").size()
+            yield pd.DataFrame({"part": np.repeat(sums.index, sums.shape[1]), "tree": np.tile(np.arange(1, sums.shape[1] + 1), len(sums)),
+                                "loss": sums.to_numpy().ravel(), "n": np.repeat(n.to_numpy(), sums.shape[1])})
+
+    def staged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some, margins in stages(batches):
+            n = margins.shape[1]
+            yield pd.DataFrame({"part": np.repeat(some["part"].to_numpy(), n), "label": np.repeat(some["label"].to_numpy(), n),
+                                "tree": np.tile(np.arange(1, n + 1), len(some)), "p": probability(margins).ravel()})
 
-    after = rows.select("part", F.col("label").cast("double").alias("label"), "features").mapInPandas(staged, "part string, label double, tree int, p double")
+    mean = labelled.mapInPandas(losses, "part string, tree int, loss double, n long").groupBy("part", "tree").agg((F.sum("loss") / F.sum("n")).alias("logloss"))
+    after = (labelled.where(F.col("part") == ranked) if ranked else labelled).mapInPandas(staged, "part string, label double, tree int, p double")
     counts = written(curves.collapse(after, ["part", "tree"], "p", "label"))
-    loss = -(F.col("n_pos") * F.log("score") + F.col("n_neg") * F.log1p(-F.col("score")))
-    losses = counts.groupBy("part", "tree").agg((F.sum(loss) / F.sum(F.col("n_pos") + F.col("n_neg"))).alias("logloss"))
-    return losses.join(curves.auc_ks(curves.cumulate_by_range(counts, ["part", "tree"]), ["part", "tree"]).select("part", "tree", "auc"), ["part", "tree"])
+    auc = curves.auc_ks(curves.cumulate_by_range(counts, ["part", "tree"]), ["part", "tree"]).select("part", "tree", "auc")
+    return mean.join(auc, ["part", "tree"], "left")

@@ -347,3 +347,26 @@ def test_boosted_trees_equal_brute_force(spark, monkeypatch):
     assert math.isclose(curve[-1]["auc"], better.mean(), abs_tol=1e-6)
     predicted = rows.select("features", model.predicted(F.col("features")).alias("p")).collect()
     assert np.allclose([r["p"] for r in predicted], 1 / (1 + np.exp(-model.margins(model.binned(np.array([r["features"] for r in predicted])))[:, -1])))
+
+
+def test_learning_curve_ranks_only_the_named_part(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(boosting, "written", lambda rows: stored.append(rows.cache()) or stored[-1])
+    rows = spark.createDataFrame([(part, [float(i)], float(i > 4)) for part in ("train", "test") for i in range(8)], "part string, features array<double>, label double")
+    tree = boosting.Tree(np.array([0, -1, -1]), np.array([0, 0, 0]), np.array([0.0, -1.0, 1.0]))
+    model = boosting.Model([np.array([4.0])], 0.0, [tree, tree])
+    curve = {(r["part"], r["tree"]): (r["logloss"], r["auc"]) for r in boosting.learning_curve(model, rows, ranked="test").collect()}
+    assert {r["part"] for r in stored[0].select("part").distinct().collect()} == {"test"}
+    for part, auc in (("train", None), ("test", 1.0)):
+        for n in (1, 2):
+            assert math.isclose(curve[part, n][0], math.log1p(math.exp(-n))) and curve[part, n][1] == auc
+
+
+def test_boosting_reads_blocks_instead_of_rows(spark):
+    rows = spark.createDataFrame([([float(i), 1.0], float(i % 2)) for i in range(50)], "features array<double>, label double").coalesce(1)
+    model = boosting.Model([np.array([10.0, 20.0]), np.array([1.0])], 0.5, [])
+    kept = boosting.packed(rows, model).collect()
+    assert len(kept) == 1
+    (bins, label, margin), = boosting.unpacked(iter([pd.DataFrame([r.asDict() for r in kept])]), 2)
+    assert bins.tolist() == [[(i > 10) + (i > 20), 0] for i in range(50)]
+    assert label.tolist() == [i % 2 for i in range(50)] and set(margin) == {0.5}
