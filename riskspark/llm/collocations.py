@@ -33,6 +33,9 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.
 
 #: Most windows that are not frequent are told by one of so many bits.
 BITS = 1 << 26
+
+#: Texts are dealt to so many groups, so hardly any two texts with the same phrase share one.
+GROUPS = 1 << 15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -89,15 +92,19 @@ def windows(t: Tokens, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
     return at, mixed(reduce(lambda h, j: h * POWERS[1] + codes[at + j], range(size), np.full(len(at), size, dtype=np.uint64)))
 
 
-def by_language(docs: DataFrame, find: Callable[[str, Tokens], Iterator[dict]], schema: str) -> DataFrame:
-    """What ``find`` yields for the words of a few texts of one language, as rows of ``schema`` after ``lang``."""
+def by_language(docs: DataFrame, find: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    """What ``find`` yields for the words of a few texts of one language, as rows of ``schema`` after ``lang``.
+
+    It is given the language, the words, and the values of every other column of ``docs`` for these texts.
+    """
+    others = [c for c in docs.columns if c not in ("lang", "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for _, piece in pieces(texts, 2 << 20):
-                    for columns in find(lang, tokens(piece)):
+                rows = batch.filter(pc.equal(batch["lang"], lang))
+                for begin, piece in pieces(rows["text"], 2 << 20):
+                    for columns in find(lang, tokens(piece), *(rows[c].slice(begin, len(piece)).to_numpy() for c in others)):
                         length = len(next(iter(columns.values())))
                         yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * length, pa.string()), **columns})
 
@@ -116,18 +123,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Frequent:
-    """Sorted hashes of frequent windows, and bits that spare most other windows the search among them."""
+    """Sorted hashes of frequent windows, and bits that spare most other windows the search among them.
+
+    ``group`` is a group of texts for each window, one of which has the window.
+    """
 
     keys: np.ndarray
+    group: np.ndarray
     bits: np.ndarray
 
     @classmethod
     def of(cls, keys: DataFrame) -> Frequent:
-        """The hashes ``key`` of a frame. Frequent windows are few: a corpus has at most one in ``min_count`` of its words per size."""
-        found = np.unique(keys.select("key").toArrow()["key"].to_numpy().view(np.uint64))
+        """Rows (key, group) of a frame. Frequent windows are few: a corpus has at most one in ``min_count`` of its words per size."""
+        rows = keys.select("key", "group").toArrow()
+        found, first = np.unique(rows["key"].to_numpy().view(np.uint64), return_index=True)
         marks = np.zeros(BITS, dtype=bool)
         marks[found & np.uint64(BITS - 1)] = True
-        return cls(found, np.packbits(marks, bitorder="little"))
+        return cls(found, rows["group"].to_numpy()[first], np.packbits(marks, bitorder="little"))
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """The place of every hash among the frequent ones, -1 for others."""
@@ -145,25 +157,26 @@ def frequent_words(words: DataFrame, min_count: int) -> Frequent:
     def find(lang: str, t: Tokens) -> Iterator[dict]:
         yield {"key": possible(t, lang, hashes(t.word), 1)[1].view(np.int64)}
 
-    return Frequent.of(by_language(words.where(F.col("n") >= min_count).select("lang", F.col("phrase").alias("text")), find, "key long"))
+    keys = by_language(words.where(F.col("n") >= min_count).select("lang", F.col("phrase").alias("text")), find, "key long")
+    return Frequent.of(keys.withColumn("group", F.lit(0).cast("short")))
 
 
 def frequent_windows(docs: DataFrame, min_count: int, sizes: Sequence[int], part: int, known: Frequent) -> Frequent:
-    """Windows of ``sizes`` words that occur ``min_count`` times or more.
+    """Windows of ``sizes`` words that occur ``min_count`` times or more in ``docs`` (lang, text, group).
 
     Only windows are counted whose parts of ``part`` words are all in ``known``. Windows that share a
     hash are counted together, so no frequent one is ever missed.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def find(lang: str, t: Tokens) -> Iterator[dict]:
+    def find(lang: str, t: Tokens, group: np.ndarray) -> Iterator[dict]:
         codes = hashes(t.word)
         for size in sizes:
             at, keys = possible(t, lang, codes, size, part, shared.value)
-            keys, n = np.unique(keys, return_counts=True)
-            yield {"key": keys.view(np.int64), "n": n}
+            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+            yield {"key": keys.view(np.int64), "n": n, "group": group[t.text[at[first]]]}
 
-    counts = by_language(docs, find, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = by_language(docs, find, "key long, n long, group short").groupBy("key").agg(F.sum("n").alias("n"), F.min("group").alias("group"))
     return Frequent.of(counts.where(F.col("n") >= min_count))
 
 
@@ -184,24 +197,29 @@ def candidates(docs: DataFrame, words: DataFrame, min_count: int, longest: int)
     """All phrases of 2 to ``longest`` words that can occur ``min_count`` times: (lang, phrase).
 
     From the counts ``words`` (lang, phrase, n) of single words come pairs of frequent words, then longer
-    windows of frequent pairs. A task names each phrase once.
+    windows of frequent pairs. Only texts of one group name a phrase, so the names written do not grow
+    with the number of tasks.
     """
     sc = docs.sparkSession.sparkContext
+    docs, row = work.numbered(docs)
+    docs = docs.select("lang", "text", F.pmod(F.xxhash64(row), F.lit(GROUPS)).cast("short").alias("group"))
     single = frequent_words(words, min_count)
     pairs = frequent_windows(docs, min_count, [2], 1, single)
     longer = frequent_windows(docs, min_count, range(3, longest + 1), 2, pairs)
     shared, space = sc.broadcast((single, pairs, longer)), pa.scalar(" ", pa.large_string())
     named: dict[bool, np.ndarray] = {}  # Every task starts with its own empty copy.
 
-    def find(lang: str, t: Tokens) -> Iterator[dict]:
+    def find(lang: str, t: Tokens, group: np.ndarray) -> Iterator[dict]:
         codes, (single, pairs, longer) = hashes(t.word), shared.value
         for size in range(2, longest + 1):
             at, keys = possible(t, lang, codes, size, *((1, single) if size == 2 else (2, pairs)))
             frequent = pairs if size == 2 else longer
-            done = named.setdefault(size == 2, np.zeros(len(frequent.keys) + 1, dtype=bool))
-            done[-1] = True
-            places, once = np.unique(frequent.places(keys), return_index=True)
-            at = at[once[~done[places]]]
+            done = named.setdefault(size == 2, np.zeros(len(frequent.keys), dtype=bool))
+            places = frequent.places(keys)
+            own = np.flatnonzero(places >= 0)
+            own = own[frequent.group[places[own]] == group[t.text[at[own]]]]
+            places, once = np.unique(places[own], return_index=True)
+            at = at[own[once[~done[places]]]]
             done[places] = True
             yield {"phrase": pc.binary_join_element_wise(*(t.word.take(pa.array(at + j)) for j in range(size)), space).cast(pa.string())}
 

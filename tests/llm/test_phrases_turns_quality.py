@@ -68,6 +68,14 @@ def test_only_frequent_phrases_are_candidates(spark, monkeypatch):
     assert sorted(r["phrase"] for r in found.collect()) == ["a b", "a b c", "b c"]
 
 
+def test_few_tasks_name_the_same_phrase(spark, monkeypatch):
+    made, by_language = [], collocations.by_language
+    monkeypatch.setattr(collocations, "by_language", lambda *a: made.append(by_language(*a)) or made[-1])
+    texts = docs(spark, [("a b c", "en", None)] * 200).repartition(8).select("lang", "text")
+    found = collocations.candidates(texts, collocations.word_counts(texts), 150, 5)
+    assert found.count() == 3 and made[-1].count() < 6
+
+
 def test_trie_finds_all_phrases():
     rng = np.random.default_rng(1)
     phrases = sorted({" ".join(rng.choice(list("abcdefghijklmnop"), size=rng.integers(2, 5))) for _ in range(3000)})
