@@ -87,3 +87,10 @@ def test_running_sums_broadcast_no_scores(spark):
     counts = spark.createDataFrame([("m", 0.1, 1, 2), ("m", 0.2, 3, 4)], "model string, score double, n_pos long, n_neg long")
     plan = curves.cumulate_by_range(counts, ["model"])._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_a_batch_of_a_stream_stores_the_changes_of_its_state(spark, small, tmp_path):
+    source = str(tmp_path / "source")
+    spark.read.parquet(os.path.join(small, "risk_score.parquet")).write.parquet(source)
+    daily_psi.start(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert list((tmp_path / "checkpoint").rglob("*.changelog"))
